@@ -76,3 +76,40 @@ def map_values(c: ColumnOrName, mapping: Mapping, value_type: str | None = None)
 def is_finite(c: ColumnOrName) -> Column:
     x = col(c).cast("double")
     return ~(F.isnan(x) | (F.abs(x) == F.lit(float("inf"))))
+
+
+_MICROS_PER_DAY = 86_400_000_000
+_MICROS_PER_HOUR = 3_600_000_000
+
+
+def utc_date(ts: ColumnOrName) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col(ts)) / _MICROS_PER_DAY).cast("int"))
+
+
+def utc_month(ts: ColumnOrName) -> Column:
+    """First day of the UTC month of a timestamp."""
+    return F.trunc(utc_date(ts), "month")
+
+
+def utc_hour(ts: ColumnOrName) -> Column:
+    """Hour of day (0-23) of a timestamp in UTC."""
+    return F.pmod(F.floor(F.unix_micros(col(ts)) / _MICROS_PER_HOUR), F.lit(24)).cast("int")
+
+
+def utc_hour_start(ts: ColumnOrName) -> Column:
+    """The timestamp truncated to the start of its UTC hour."""
+    return F.timestamp_micros(
+        F.floor(F.unix_micros(col(ts)) / _MICROS_PER_HOUR) * F.lit(_MICROS_PER_HOUR)
+    )
+
+
+def utc_timestamp(text: str) -> Column:
+    """A timestamp literal read as UTC, whatever the session time zone."""
+    import datetime as _dt
+
+    t = _dt.datetime.fromisoformat(text)
+    if t.tzinfo is None:
+        t = t.replace(tzinfo=_dt.timezone.utc)
+    micros = int(t.timestamp()) * 1_000_000 + t.microsecond
+    return F.timestamp_micros(F.lit(micros))
