@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.session import shared_dir
+
 _PID = "_slice"
 
 
@@ -47,8 +49,14 @@ def running_totals(
     group_cols = list(group_cols)
     order = list(order)
     n = _slices(df, slices)
-    ranged = df.repartitionByRange(n, *[F.col(g) for g in group_cols], *order).withColumn(
-        _PID, F.spark_partition_id()
+    shared_dir(df.sparkSession)
+    # The slice id is read twice below (per-slice totals and local sums).  Range
+    # boundaries come from a sample, so two evaluations of the shuffle could
+    # disagree; a reliable checkpoint fixes one assignment and cuts lineage.
+    ranged = (
+        df.repartitionByRange(n, *[F.col(g) for g in group_cols], *order)
+        .withColumn(_PID, F.spark_partition_id())
+        .checkpoint(eager=True)
     )
     slice_totals = ranged.groupBy(_PID, *group_cols).agg(
         *[F.sum(c).alias(f"_t_{c}") for c in sum_cols]
