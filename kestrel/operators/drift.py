@@ -79,21 +79,45 @@ def mean_shift(train: DataFrame, prod: DataFrame, features: Sequence[str], z_thr
     )
 
 
-def psi_edges(train: DataFrame, features: Sequence[str], bins: int = 10) -> dict[str, list[float]]:
+SNAPSHOT_PROBS = [0.0, 0.25, 0.5, 0.75, 1.0]
+
+
+def train_quantiles(train: DataFrame, features: Sequence[str], bins: int = 10) -> dict[str, dict[float, float]]:
+    """One exact quantile pass giving both the snapshot quantiles and the
+    PSI edges of every feature (a few numbers per feature)."""
+    probs = sorted(set(SNAPSHOT_PROBS) | {k / bins for k in range(bins + 1)})
+    rows = exact_quantiles(train, features, probs).collect()
+    return {r["feature"]: {p: r[f"q_{i}"] for i, p in enumerate(probs)} for r in rows}
+
+
+def psi_edges(
+    train: DataFrame, features: Sequence[str], bins: int = 10, quantiles: dict | None = None
+) -> dict[str, list[float]]:
     """Training quantile edges at 0, 1/bins, ..., 1; an edge not above its
     predecessor becomes the predecessor + 1e-12."""
-    probs = [k / bins for k in range(bins + 1)]
-    rows = exact_quantiles(train, features, probs).collect()
+    q = quantiles if quantiles is not None else train_quantiles(train, features, bins)
     edges = {}
-    for r in rows:
-        e = [r[f"q_{k}"] for k in range(bins + 1)]
+    for f, by_p in q.items():
+        e = [by_p[k / bins] for k in range(bins + 1)]
         for k in range(1, len(e)):
             if not e[k] > e[k - 1]:
                 e[k] = e[k - 1] + 1e-12
-        edges[r["feature"]] = e
+        edges[f] = e
     return edges
 
 
+def snapshot_from(train: DataFrame, features: Sequence[str], quantiles: dict) -> DataFrame:
+    """Moments of the training rows joined with already computed quantiles."""
+    spark = train.sparkSession
+    q = spark.createDataFrame(
+        [(f, *[quantiles[f][p] for p in SNAPSHOT_PROBS]) for f in quantiles],
+        "feature string, q00 double, q25 double, q50 double, q75 double, q100 double",
+    )
+    return moments(train, features).join(q, on="feature", how="left").select(
+        "feature", F.col("n").cast("long").alias("n"), "mean", "std", "min", "max", "q00", "q25", "q50", "q75", "q100"
+    )
+
+
 def _bin_expr(value: Column, edges: list[float]) -> Column:
     """Bin k for e_k <= v < e_k+1, the last bin closed; NULL outside."""
     last = len(edges) - 2
@@ -106,12 +130,17 @@ def _bin_expr(value: Column, edges: list[float]) -> Column:
 
 
 def psi(
-    train: DataFrame, prod: DataFrame, features: Sequence[str], bins: int = 10, eps: float = 1e-6
+    train: DataFrame,
+    prod: DataFrame,
+    features: Sequence[str],
+    bins: int = 10,
+    eps: float = 1e-6,
+    quantiles: dict | None = None,
 ) -> DataFrame:
     """Population stability index per feature: sum over bins of
     (p - t) * ln(p / t) with shares floored at ``eps``; values outside the
     training range are ignored."""
-    edges = psi_edges(train, features, bins)
+    edges = psi_edges(train, features, bins, quantiles)
 
     def binned(df: DataFrame, period: str) -> DataFrame:
         lng = _long(df, features).where(F.col("value").isNotNull())

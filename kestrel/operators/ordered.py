@@ -16,10 +16,12 @@ hot value into a single row before any shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kestrel.session import shared_dir
 
@@ -113,23 +115,151 @@ def competition_rank(
     return df.join(ranks, on=keys, how="left")
 
 
+MAX_INDEXED_GROUPS = 50_000
+
+
+def _long_values(df: DataFrame, value_cols: Sequence[str], group_cols: list[str], feature_col: str) -> DataFrame:
+    long = df.select(
+        *group_cols,
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(c).alias(feature_col), F.col(c).cast("double").alias("value"))
+                    for c in value_cols
+                ]
+            )
+        ).alias("_kv"),
+    ).select(*group_cols, f"_kv.{feature_col}", "_kv.value")
+    return long.where(F.col("value").isNotNull())
+
+
 def exact_quantiles(
     df: DataFrame,
     value_cols: Sequence[str],
     probs: Sequence[float],
     group_cols: Sequence[str] = (),
     feature_col: str = "feature",
+    slices: int | None = None,
 ) -> DataFrame:
     """Linearly interpolated quantiles (NumPy's default, DuckDB's
     ``quantile_cont``) of each column in ``value_cols``, per group.
 
-    Distributed and exact: values are counted per distinct value, positioned
-    with :func:`running_totals`, and the two order statistics around
-    ``p * (n - 1)`` are picked out by a filter, so no task ever holds a whole
-    group.  Returns one row per (group..., feature) with ``n`` and one column
+    Exact without holding a group in one task: values are counted per
+    distinct value and range-partitioned into slices (checkpointed once).  A
+    per-slice count table, at most ``slices + groups`` rows, tells on the
+    Spark driver which slice holds each wanted rank; only those slices are
+    then scanned.  With more than ``MAX_INDEXED_GROUPS`` groups the fully
+    distributed :func:`exact_quantiles_distributed` is used instead.
+
+    Returns one row per (group..., feature) with ``n`` and one column
     ``q_<i>`` per probability, in ``probs`` order.
     """
     group_cols = list(group_cols)
+    spark = df.sparkSession
+    keys = [*group_cols, feature_col]
+    counts = _long_values(df, value_cols, group_cols, feature_col).groupBy(*keys, "value").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    n = _slices(df, slices)
+    shared_dir(spark)
+    ranged = (
+        counts.repartitionByRange(n, *[F.col(k) for k in keys], F.col("value"))
+        .withColumn(_PID, F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    stats = (
+        ranged.groupBy(_PID, *keys)
+        .agg(F.sum("_n").alias("cnt"))
+        .limit(n + MAX_INDEXED_GROUPS + 1)
+        .collect()
+    )
+    if len(stats) > n + MAX_INDEXED_GROUPS:
+        return exact_quantiles_distributed(df, value_cols, probs, group_cols, feature_col)
+    by_group: dict[tuple, list[tuple[int, int]]] = {}
+    for r in stats:
+        by_group.setdefault(tuple(r[k] for k in keys), []).append((r[_PID], int(r["cnt"])))
+    # wanted: (slice, group) -> local 0-based ranks; plan: (group, i) -> (lo, hi, frac)
+    wanted: dict[tuple, set[int]] = {}
+    plan: dict[tuple, tuple] = {}
+    sizes: dict[tuple, int] = {}
+    for g, parts in by_group.items():
+        parts.sort()
+        total = sum(c for _, c in parts)
+        sizes[g] = total
+        starts = []
+        acc = 0
+        for pid, c in parts:
+            starts.append((pid, acc, c))
+            acc += c
+        for i, p in enumerate(probs):
+            h = float(p) * (total - 1)
+            lo, hi = math.floor(h), math.ceil(h)
+            locs = []
+            for pos in (lo, hi):
+                for pid, start, c in starts:
+                    if start <= pos < start + c:
+                        wanted.setdefault((pid, g), set()).add(pos - start)
+                        locs.append((pid, pos - start))
+                        break
+            plan[(g, i)] = (locs[0], locs[1], h - lo)
+    if not plan:
+        schema = ", ".join(
+            [f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*group_cols).schema.fields]
+            + [f"`{feature_col}` string", "n bigint"]
+            + [f"q_{i} double" for i in range(len(probs))]
+        )
+        return spark.createDataFrame([], schema)
+    # scan only the slices that hold wanted ranks
+    slice_cond = None
+    for (pid, g) in wanted:
+        c = F.col(_PID) == pid
+        for k, v in zip(keys, g):
+            c = c & (F.col(k).eqNullSafe(F.lit(v)))
+        slice_cond = c if slice_cond is None else (slice_cond | c)
+    local = Window.partitionBy(_PID, *keys).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = (
+        ranged.where(slice_cond)
+        .select(_PID, *keys, "value", "_n", F.sum("_n").over(local).alias("_c"))
+        .collect()
+    )
+    value_at: dict[tuple, float] = {}
+    for r in found:
+        g = tuple(r[k] for k in keys)
+        end = int(r["_c"])
+        start = end - int(r["_n"])
+        for rank in wanted.get((r[_PID], g), ()):
+            if start <= rank < end:
+                value_at[(r[_PID], g, rank)] = r["value"]
+    rows = []
+    for g in by_group:
+        qs = []
+        for i in range(len(probs)):
+            (pl, rl), (ph, rh), frac = plan[(g, i)]
+            vlo = value_at[(pl, g, rl)]
+            vhi = value_at[(ph, g, rh)]
+            qs.append(vlo + (vhi - vlo) * frac)
+        rows.append((*g, sizes[g], *qs))
+    schema = T.StructType(
+        [f for f in counts.schema.fields if f.name in keys]
+        + [T.StructField("n", T.LongType())]
+        + [T.StructField(f"q_{i}", T.DoubleType()) for i in range(len(probs))]
+    )
+    ordered = T.StructType([schema[k] for k in keys] + [schema["n"]] + [schema[f"q_{i}"] for i in range(len(probs))])
+    return spark.createDataFrame(rows, ordered)
+
+
+def exact_quantiles_distributed(
+    df: DataFrame,
+    value_cols: Sequence[str],
+    probs: Sequence[float],
+    group_cols: Sequence[str] = (),
+    feature_col: str = "feature",
+) -> DataFrame:
+    """Linearly interpolated quantiles, fully distributed for any number of
+    groups: values are counted per distinct value, positioned with
+    :func:`running_totals`, and the two order statistics around
+    ``p * (n - 1)`` are picked out by a filter."""
+    group_cols = list(group_cols)
     long = df.select(
         *group_cols,
         F.explode(
@@ -145,7 +275,7 @@ def exact_quantiles(
     keys = [*group_cols, feature_col]
     counts = long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_n"))
     cum = running_totals(counts, keys, [F.col("value")], ["_n"])
-    sizes = counts.groupBy(*keys).agg(F.sum("_n").alias("n"))
+    sizes = cum.groupBy(*keys).agg(F.max("_n_cum").alias("n"))
     placed = cum.join(sizes, on=keys, how="inner")
     before = F.col("_n_cum") - F.col("_n")
     wanted = []

@@ -67,9 +67,10 @@ def drift_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     against the training period; stores the train snapshot and the report."""
     train, prod = _periods(spark, base_dir)
     out = run_dir(spark, "drift_monitor")
-    write_table(D.feature_snapshot(train, VISIT_FEATURES).coalesce(1), f"{out}/train_snapshot")
+    q = D.train_quantiles(train, VISIT_FEATURES)
+    write_table(D.snapshot_from(train, VISIT_FEATURES, q).coalesce(1), f"{out}/train_snapshot")
     report = D.mean_shift(train, prod, VISIT_FEATURES).join(
-        D.psi(train, prod, VISIT_FEATURES), on="feature", how="left"
+        D.psi(train, prod, VISIT_FEATURES, quantiles=q), on="feature", how="left"
     )
     return write_table(report.coalesce(1), f"{out}/report")
 

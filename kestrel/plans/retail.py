@@ -76,11 +76,12 @@ def retail_cleaning(spark: SparkSession, base_dir: str) -> DataFrame:
     write_table(Pr.null_profile(lines).coalesce(1), f"{out}/nulls_before")
     no_nulls = K.drop_nulls(lines)
     cleaned = write_table(K.dedupe(no_nulls), f"{out}/clean_lines")
-    counts = lines.agg(F.count(F.lit(1)).alias("raw")).select(
-        "raw",
-        no_nulls.agg(F.count(F.lit(1))).scalar().alias("without_nulls"),
-        cleaned.agg(F.count(F.lit(1))).scalar().alias("clean"),
-    )
+    complete = F.lit(True)
+    for c in lines.columns:
+        complete = complete & F.col(c).isNotNull()
+    counts = lines.agg(
+        F.count(F.lit(1)).alias("raw"), F.count_if(complete).alias("without_nulls")
+    ).select("raw", "without_nulls", cleaned.agg(F.count(F.lit(1))).scalar().alias("clean"))
     counts.select(
         (F.col("raw") - F.col("without_nulls")).alias("removed_for_nulls"),
         (F.col("without_nulls") - F.col("clean")).alias("removed_as_duplicates"),
