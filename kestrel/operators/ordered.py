@@ -209,19 +209,31 @@ def exact_quantiles(
             + [f"q_{i} double" for i in range(len(probs))]
         )
         return spark.createDataFrame([], schema)
-    # scan only the slices that hold wanted ranks
-    slice_cond = None
-    for (pid, g) in wanted:
-        c = F.col(_PID) == pid
-        for k, v in zip(keys, g):
-            c = c & (F.col(k).eqNullSafe(F.lit(v)))
-        slice_cond = c if slice_cond is None else (slice_cond | c)
+    # scan only the slices that hold wanted ranks and bring back only the
+    # rows covering them; the wanted table has at most slices + groups rows
+    key_fields = [f for f in counts.schema.fields if f.name in keys]
+    wanted_schema = T.StructType(
+        [T.StructField(_PID, T.IntegerType())]
+        + [T.StructField(f.name, f.dataType) for f in sorted(key_fields, key=lambda f: keys.index(f.name))]
+        + [T.StructField("_ranks", T.ArrayType(T.LongType()))]
+    )
+    wanted_df = spark.createDataFrame(
+        [(pid, *g, sorted(r)) for (pid, g), r in wanted.items()], wanted_schema
+    )
     local = Window.partitionBy(_PID, *keys).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    found = (
-        ranged.where(slice_cond)
-        .select(_PID, *keys, "value", "_n", F.sum("_n").over(local).alias("_c"))
-        .collect()
+    cond = F.col(f"r.{_PID}") == F.col(f"w.{_PID}")
+    for k in keys:
+        cond = cond & F.col(f"r.{k}").eqNullSafe(F.col(f"w.{k}"))
+    scanned = (
+        ranged.alias("r")
+        .join(F.broadcast(wanted_df.alias("w")), cond, "inner")
+        .select(*[F.col(f"r.{c}").alias(c) for c in (_PID, *keys, "value", "_n")], F.col("w._ranks").alias("_ranks"))
+        .select("*", F.sum("_n").over(local).alias("_c"))
     )
+    start = F.col("_c") - F.col("_n")
+    found = scanned.where(F.exists("_ranks", lambda r: (r >= start) & (r < F.col("_c")))).select(
+        _PID, *keys, "value", "_n", "_c"
+    ).collect()
     value_at: dict[tuple, float] = {}
     for r in found:
         g = tuple(r[k] for k in keys)
