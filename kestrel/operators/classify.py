@@ -57,20 +57,34 @@ class LogisticModel:
         return LogisticModel(list(d["features"]), np.array(d["coef"], dtype=float), float(d["intercept"]))
 
 
-def _newton_aggs(features: Sequence[str], label: str, beta: np.ndarray, weight: Column, l2: float):
+def _newton_step_stats(rows: DataFrame, features: Sequence[str], label: str, beta: np.ndarray, weight: Column):
+    """Loss, gradient and Hessian sums at ``beta`` in one aggregate.  The
+    logit, probability and row weights are projected once per row first, so
+    the many sums reuse them."""
     x = [F.lit(1.0)] + [F.col(c).cast("double") for c in features]
     z = F.lit(0.0)
     for xi, b in zip(x, beta):
         z = z + xi * F.lit(float(b))
-    p = sigmoid(z)
     y = F.col(label).cast("double")
-    r = weight * (p - y)
-    s = weight * p * (1 - p)
-    aggs = [F.sum(weight * (softplus(z) - y * z)).alias("loss")]
-    aggs += [F.sum(r * xi).alias(f"g{i}") for i, xi in enumerate(x)]
-    d = len(x)
-    aggs += [F.sum(s * x[i] * x[j]).alias(f"h{i}_{j}") for i in range(d) for j in range(i, d)]
-    return aggs, d
+    staged = rows.select(*[F.col(c).cast("double").alias(c) for c in features], y.alias("_y"), weight.alias("_w"), z.alias("_z"))
+    staged = staged.select(
+        *features,
+        (F.col("_w") * (softplus(F.col("_z")) - F.col("_y") * F.col("_z"))).alias("_l"),
+        sigmoid(F.col("_z")).alias("_p"),
+        "_y",
+        "_w",
+    ).select(
+        *features,
+        "_l",
+        (F.col("_w") * (F.col("_p") - F.col("_y"))).alias("_r"),
+        (F.col("_w") * F.col("_p") * (1 - F.col("_p"))).alias("_s"),
+    )
+    xs = [F.lit(1.0)] + [F.col(c) for c in features]
+    d = len(xs)
+    aggs = [F.sum("_l").alias("loss")]
+    aggs += [F.sum(F.col("_r") * xi).alias(f"g{i}") for i, xi in enumerate(xs)]
+    aggs += [F.sum(F.col("_s") * xs[i] * xs[j]).alias(f"h{i}_{j}") for i in range(d) for j in range(i, d)]
+    return staged.agg(*aggs).first(), d
 
 
 def fit_logistic(
@@ -96,8 +110,7 @@ def fit_logistic(
     prev_obj = math.inf
     try:
         for _ in range(max_iter):
-            aggs, d = _newton_aggs(features, label, beta, F.col("_w"), 1.0 / C)
-            r = rows.agg(*aggs).first()
+            r, d = _newton_step_stats(rows, features, label, beta, F.col("_w"))
             obj = (r["loss"] or 0.0) + 0.5 * float(np.sum(pen * beta * beta))
             g = np.array([r[f"g{i}"] or 0.0 for i in range(d)]) + pen * beta
             h = np.zeros((d, d))

@@ -96,6 +96,37 @@ def row_positions(
     return ranked.withColumnRenamed("_one_cum", name).drop("_one")
 
 
+def kth_key(df: DataFrame, order_cols: Sequence[str], k: int, slices: int | None = None):
+    """The values of ``order_cols`` at 1-based position ``k`` of the
+    ascending total order (keys must be unique), or None when k is out of
+    range.  Range slices are counted (a table of at most ``slices`` rows) and
+    only the slice holding position k is scanned."""
+    if k < 1:
+        return None
+    n = _slices(df, slices)
+    shared_dir(df.sparkSession)
+    ranged = (
+        df.select(*order_cols)
+        .repartitionByRange(n, *[F.col(c) for c in order_cols])
+        .withColumn(_PID, F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    counts = sorted((r[_PID], r["count"]) for r in ranged.groupBy(_PID).count().collect())
+    before = 0
+    for pid, c in counts:
+        if before < k <= before + c:
+            local = Window.partitionBy(_PID).orderBy(*[F.col(x) for x in order_cols])
+            row = (
+                ranged.where(F.col(_PID) == pid)
+                .select(*order_cols, F.row_number().over(local).alias("_rn"))
+                .where(F.col("_rn") == k - before)
+                .first()
+            )
+            return tuple(row[c] for c in order_cols)
+        before += c
+    return None
+
+
 def competition_rank(
     df: DataFrame,
     order: Sequence[Column],

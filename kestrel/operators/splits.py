@@ -8,12 +8,13 @@ positions of :mod:`kestrel.operators.ordered`.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.operators.ordered import row_positions
+from kestrel.operators.ordered import kth_key, row_positions
 
 _UNIT = float(2**53)
 
@@ -68,12 +69,19 @@ def split_stratified(
     return placed.withColumn("split", expr.otherwise(names[-1])).drop("position", "_n")
 
 
-def split_ordered(df: DataFrame, order: Sequence[Column], fraction: float = 0.8) -> DataFrame:
-    """First floor(fraction*n) rows in the given total order are 'train'."""
-    pos = row_positions(df, order)
-    n = df.agg(F.count(F.lit(1))).scalar()
-    cut = F.floor(F.lit(float(fraction)) * n)
-    return pos.withColumn("split", F.when(F.col("position") <= cut, "train").otherwise("test")).drop("position")
+def split_ordered(df: DataFrame, order: Sequence[str], fraction: float = 0.8) -> DataFrame:
+    """First floor(fraction*n) rows in the ascending order of the (unique)
+    key columns ``order`` are 'train', the rest 'test'.  Only the boundary
+    key is looked up; the split itself is a filter on the key."""
+    order = list(order)
+    n = df.count()
+    k = math.floor(fraction * n)
+    boundary = kth_key(df, order, k)
+    if boundary is None:
+        return df.withColumn("split", F.lit("train" if k >= n and n > 0 else "test"))
+    key = F.struct(*[F.col(c) for c in order])
+    edge = F.struct(*[F.lit(v).alias(c) for c, v in zip(order, boundary)])
+    return df.withColumn("split", F.when(key <= edge, "train").otherwise("test"))
 
 
 def kfold(df: DataFrame, id_col: str, k: int = 5, seed: int = 42, stratify: str | None = None) -> DataFrame:

@@ -153,7 +153,7 @@ SELECT visit_id, v.country, l.country_code FROM v LEFT JOIN l ON v.country = l.c
 def split_ordered(spark: SparkSession, base_dir: str) -> DataFrame:
     """Earliest 80% of visits (by view time, then visit id) train, the rest test."""
     v = _visits(spark, base_dir).select("visit_id", "ts")
-    return ordered_split(v, [F.col("ts"), F.col("visit_id")], 0.8).select("visit_id", "split")
+    return ordered_split(v, ["ts", "visit_id"], 0.8).select("visit_id", "split")
 
 
 SPLIT_ORDERED_SQL = """
