@@ -8,7 +8,6 @@ handful of numbers per feature, applied as literal expressions.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -187,7 +186,3 @@ def percentile_gaps(
     per = qt.alias("t").join(qp.alias("p"), on="feature", how="inner").select("feature", gap.alias("gap"))
     overall = per.agg(F.avg("gap").alias("gap")).select(F.lit("all").alias("feature"), "gap")
     return per.unionByName(overall)
-
-
-def is_nan_safe(x: float | None) -> bool:
-    return x is not None and not math.isnan(x)

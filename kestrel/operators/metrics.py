@@ -18,7 +18,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions.columns import safe_divide
 from kestrel.operators.ordered import running_totals
 
 
@@ -263,22 +262,3 @@ def calibration_bins(
         )
     )
 
-
-def rank_in_window(metric: str, by: Sequence[str], ascending: bool = True) -> Column:
-    """Dense rank of a metric within small per-group tables (sweeps, grids)."""
-    m = F.col(metric)
-    return F.dense_rank().over(Window.partitionBy(*by).orderBy(m.asc() if ascending else m.desc()))
-
-
-__all__ = [
-    "confusion",
-    "classification_report",
-    "probability_losses",
-    "roc_curve",
-    "roc_auc",
-    "threshold_sweep",
-    "threshold_pick",
-    "calibration_bins",
-    "grid_index",
-    "safe_divide",
-]

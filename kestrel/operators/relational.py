@@ -8,7 +8,7 @@ which a group holding a third of the rows would turn into a straggler.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -250,7 +250,3 @@ def encode_map(df: DataFrame, id_col: str, col: str, mapping: Mapping[str, int])
     from kestrel.functions.columns import map_values
 
     return df.select(id_col, col, map_values(col, mapping, "int").alias(f"{col}_code"))
-
-
-def snapshot_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols)

@@ -17,7 +17,7 @@ from kestrel.operators import clean as K
 from kestrel.operators import metrics as M
 from kestrel.operators import transforms as T
 from kestrel.operators.dedup import one_per_key
-from kestrel.operators.splits import hash_unit, kfold, split_random
+from kestrel.operators.splits import kfold, split_random
 from kestrel.session import run_dir
 from kestrel.sources.sinks import write_table
 from kestrel.sources.tables import read_table

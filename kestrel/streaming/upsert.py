@@ -11,7 +11,6 @@ newer one.  :func:`compact` folds the merged batches into one snapshot.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kestrel.operators.dedup import latest_per_key
