@@ -178,7 +178,7 @@ def hour_of_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return v.select("visit_id", "ts", utc_hour("ts").alias("hour"))
 
 
-HOUR_OF_DAY_SQL = "SELECT visit_id, ts, hour(ts)::INT AS hour FROM ad_visits"
+HOUR_OF_DAY_SQL = "SELECT visit_id, ts, hour(timezone('UTC', ts))::INT AS hour FROM ad_visits"
 
 
 def table_create_append(spark: SparkSession, base_dir: str, batches: int = 4) -> DataFrame:

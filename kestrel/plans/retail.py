@@ -40,7 +40,7 @@ def group_aggregate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 GROUP_AGGREGATE_SQL = """
-SELECT country, date_trunc('month', invoice_ts)::DATE AS month, count(*) AS lines,
+SELECT country, date_trunc('month', timezone('UTC', invoice_ts))::DATE AS month, count(*) AS lines,
   count(DISTINCT invoice_no) AS invoices, sum(quantity)::BIGINT AS quantity,
   sum(quantity * unit_price) AS revenue, avg(unit_price) AS mean_price,
   max(quantity * unit_price) AS max_line

@@ -65,7 +65,7 @@ def click_hour_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 CLICK_HOUR_PROFILE_SQL = f"""
 WITH {UNIQUE_VISITS_CTE},
-h AS (SELECT hour(ts)::INT AS hour, count(*) AS views, count(*) FILTER (WHERE clicked = 1) AS clicks
+h AS (SELECT hour(timezone('UTC', ts))::INT AS hour, count(*) AS views, count(*) FILTER (WHERE clicked = 1) AS clicks
       FROM v GROUP BY 1),
 p AS (SELECT arg_min(hour, (-clicks, hour)) AS peak FROM h)
 SELECT hour, views, clicks, clicks / views AS click_rate, hour = peak AS is_peak FROM h, p
