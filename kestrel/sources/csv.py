@@ -40,3 +40,20 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> Data
         .option("enforceSchema", "false")
         .csv(path)
     )
+
+
+def scan_csv(
+    spark: SparkSession, path: str, schema: T.StructType | str | None = None, drop_index: bool = False
+) -> DataFrame:
+    """Read CSV files with a header: quoted fields (including line breaks)
+    are honoured, types come from ``schema`` or are inferred, and with
+    ``drop_index`` a leading unnamed index column (an empty header, as
+    pandas writes) is dropped."""
+    reader = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"')
+    if schema is not None:
+        df = reader.schema(schema).csv(path)
+    else:
+        df = reader.option("inferSchema", "true").csv(path)
+    if drop_index and df.columns and df.columns[0] in ("_c0", "", "Unnamed: 0"):
+        df = df.drop(df.columns[0])
+    return df
