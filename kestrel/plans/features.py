@@ -4,6 +4,7 @@ transforms and a saved two-step transform pipeline."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,17 +29,24 @@ def is_training_period(ts: str = "ts") -> F.Column:
     return F.col(ts) < utc_timestamp(TRAIN_END)
 
 
-def _periods(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    v = _visits(spark, base_dir)
-    return v.where(is_training_period()), v.where(~is_training_period())
+def _periods(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(visits, training period, production period).  The deduplicated
+    visits feed several jobs (quantiles, moments, PSI bins), so they are
+    persisted once instead of being re-shuffled by each job; callers
+    unpersist the first frame once their results are written."""
+    cols = ["visit_id", "ts", *VISIT_FEATURES]
+    v = _visits(spark, base_dir).select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    return v, v.where(is_training_period()), v.where(~is_training_period())
 
 
 def feature_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Training-period summary per visit feature, stored as a versioned
     drift baseline table."""
-    train, _ = _periods(spark, base_dir)
+    visits, train, _ = _periods(spark, base_dir)
     snap = D.feature_snapshot(train, VISIT_FEATURES)
-    return write_table(snap.coalesce(1), f"{run_dir(spark, 'feature_snapshot')}/version=1")
+    out = write_table(snap.coalesce(1), f"{run_dir(spark, 'feature_snapshot')}/version=1")
+    visits.unpersist()
+    return out
 
 
 def _snapshot_sql() -> str:
@@ -58,21 +66,26 @@ FEATURE_SNAPSHOT_SQL = _snapshot_sql()
 
 def percentile_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean absolute gap of the 5th, 50th and 95th percentiles per feature."""
-    train, prod = _periods(spark, base_dir)
-    return D.percentile_gaps(train, prod, VISIT_FEATURES)
+    visits, train, prod = _periods(spark, base_dir)
+    # the quantile passes run eagerly; what remains is a join of small tables
+    gaps = D.percentile_gaps(train, prod, VISIT_FEATURES)
+    visits.unpersist()
+    return gaps
 
 
 def drift_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean shift, deviation ratio, flag and PSI of production features
     against the training period; stores the train snapshot and the report."""
-    train, prod = _periods(spark, base_dir)
+    visits, train, prod = _periods(spark, base_dir)
     out = run_dir(spark, "drift_monitor")
     q = D.train_quantiles(train, VISIT_FEATURES)
     write_table(D.snapshot_from(train, VISIT_FEATURES, q).coalesce(1), f"{out}/train_snapshot")
     report = D.mean_shift(train, prod, VISIT_FEATURES).join(
         D.psi(train, prod, VISIT_FEATURES, quantiles=q), on="feature", how="left"
     )
-    return write_table(report.coalesce(1), f"{out}/report")
+    table = write_table(report.coalesce(1), f"{out}/report")
+    visits.unpersist()
+    return table
 
 
 def standard_scale(spark: SparkSession, base_dir: str) -> DataFrame:
