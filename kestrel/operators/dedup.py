@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 def latest_per_key(df: DataFrame, keys: Sequence[str], version_col: str) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``version_col``.
 
-    Rows that tie on keys and version must be copies of each other (the feed's
-    contract for restatements), so the pick is deterministic.
+    Rows that tie on keys and version must be copies of each other (as the
+    delivery feed guarantees for restatements), so the pick is deterministic.
     """
     others = [c for c in df.columns if c not in keys]
     picked = df.groupBy(*keys).agg(

@@ -2,7 +2,7 @@
 
 Raw requests are read as a stream with the declared schema.  Every
 micro-batch re-reads the model artifacts and threshold policies (current
-reference tables), so a policy published between micro-batches applies to
+lookup tables), so a policy published between micro-batches applies to
 later requests, and scores logistic and linear requests with the same
 validators as the batch jobs.  Scored rows and quarantined rows are written
 into folders named by the batch id: a replayed batch overwrites its own
@@ -45,7 +45,7 @@ def score_batch(
 def start_request_scoring(
     spark: SparkSession,
     source_dir: str,
-    reference_dir: str,
+    tables_dir: str,
     out_dir: str,
     checkpoint_dir: str,
     files_per_batch: int = 1,
@@ -58,7 +58,7 @@ def start_request_scoring(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        scored = score_batch(batch, read_table(s, reference_dir, "model_artifacts"), read_table(s, reference_dir, "threshold_policies"))
+        scored = score_batch(batch, read_table(s, tables_dir, "model_artifacts"), read_table(s, tables_dir, "threshold_policies"))
         scored = scored.withColumn("batch_id", F.lit(batch_id).cast("long")).cache()
         scored.where(F.col("reason").isNull()).write.mode("overwrite").parquet(f"{out_dir}/results/batch_id={batch_id}")
         scored.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")

@@ -37,7 +37,7 @@ def _z(x, m, zero_as_one):
     return sum((a - mu) / sg * w for a, mu, sg, w in zip(x, m["mu"], s, m["weights"])) + m["bias"]
 
 
-def reference_logistic(requests, model, policies):
+def plain_logistic(requests, model, policies):
     out = []
     pol = sorted(policies, key=lambda p: p["effective_ts"])
     for r in requests:
@@ -68,7 +68,7 @@ def reference_logistic(requests, model, policies):
     return out
 
 
-def reference_linear(requests, model):
+def plain_linear(requests, model):
     out = []
     for r in requests:
         b = r["body"]
@@ -102,12 +102,12 @@ def _records(base, sql):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_logistic_scoring_matches_reference(spark, request, which):
+def test_logistic_scoring_matches_plain_reading(spark, request, which):
     base = request.getfixturevalue(which)
     reqs = _records(base, "SELECT * FROM score_requests WHERE endpoint = 'logistic'")
     model = _records(base, "SELECT * FROM model_artifacts WHERE kind = 'logistic' AND model_version = '1.1'")[0]
     pols = _records(base, "SELECT * FROM threshold_policies")
-    exp = pd.DataFrame(reference_logistic(reqs, model, pols), columns=["request_id", "received_ts", "reason", "probability", "label", "policy_version"])
+    exp = pd.DataFrame(plain_logistic(reqs, model, pols), columns=["request_id", "received_ts", "reason", "probability", "label", "policy_version"])
     got = P.logistic_request_scoring(spark, base).toPandas()
     assert len(got) == len(exp)
     assert got.reason.fillna("-").value_counts().to_dict() == exp.reason.fillna("-").value_counts().to_dict()
@@ -126,11 +126,11 @@ def test_logistic_scoring_matches_reference(spark, request, which):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_linear_scoring_matches_reference(spark, request, which):
+def test_linear_scoring_matches_plain_reading(spark, request, which):
     base = request.getfixturevalue(which)
     reqs = _records(base, "SELECT * FROM score_requests WHERE endpoint = 'linear'")
     model = _records(base, "SELECT * FROM model_artifacts WHERE kind = 'linear' AND model_version = '1.0'")[0]
-    exp = pd.DataFrame(reference_linear(reqs, model), columns=["request_id", "received_ts", "reason", "prediction"])
+    exp = pd.DataFrame(plain_linear(reqs, model), columns=["request_id", "received_ts", "reason", "prediction"])
     got = P.linear_request_scoring(spark, base).toPandas()
     assert got.reason.fillna("-").value_counts().to_dict() == exp.reason.fillna("-").value_counts().to_dict()
     got["_k"] = got.reason.fillna("-")
