@@ -127,7 +127,10 @@ def fit_logistic(
             beta_new = beta - step
             last_step = step
             prev_obj = obj
-            if np.max(np.abs(step)) < tol * max(1.0, np.max(np.abs(beta))):
+            # stop when the step is tiny or the Newton decrement (the predicted
+            # objective change) is negligible; the last step is still applied
+            decrement = float(g @ step)
+            if np.max(np.abs(step)) < tol * max(1.0, np.max(np.abs(beta))) or decrement < 1e-13 * max(1.0, abs(obj)):
                 beta = beta_new
                 break
             beta = beta_new
