@@ -106,6 +106,19 @@ def probability_losses(
     )
 
 
+def accuracy_and_log_loss(
+    df: DataFrame, label: str = "y_true", score: str = "y_score", threshold: float = 0.5, eps: float = 1e-15
+) -> tuple[float | None, float | None]:
+    """Accuracy at ``threshold`` and clipped log loss in one aggregate."""
+    p = F.least(F.greatest(F.col(score), F.lit(eps)), F.lit(1 - eps))
+    y = F.col(label).cast("double")
+    r = df.agg(
+        F.avg(((F.col(score) >= threshold).cast("double") == y).cast("double")).alias("acc"),
+        F.avg(-(y * F.log(p) + (1 - y) * F.log(1 - p))).alias("ll"),
+    ).first()
+    return r["acc"], r["ll"]
+
+
 def _score_counts(df: DataFrame, by: Sequence[str], label: str, score: str) -> DataFrame:
     return df.groupBy(*by, F.col(score).alias("score")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")

@@ -87,9 +87,8 @@ def _transform(df: DataFrame, caps, scaler) -> DataFrame:
 def _evaluate(scored: DataFrame) -> dict:
     """Accuracy at 0.5, tie-aware AUC and log loss of a scored frame."""
     s = scored.select(F.col(LABEL).alias("y_true"), F.col("_p").alias("y_score"), F.lit(1).alias("_g"))
-    acc = s.agg(F.avg(((F.col("y_score") >= 0.5).cast("int") == F.col("y_true")).cast("double"))).first()[0]
+    acc, ll = M.accuracy_and_log_loss(s)
     auc = M.roc_auc(s, ["_g"]).first()["auc"]
-    ll = M.probability_losses(s, ["_g"]).first()["log_loss"]
     return {"accuracy": acc, "auc": auc, "log_loss": ll}
 
 
