@@ -101,3 +101,19 @@ def test_ensembles(spark, sf001):
     a = P.adaboost(spark, sf001, rounds=5).toPandas()
     assert list(a["round"]) == list(range(1, len(a) + 1))
     assert ((a.weighted_error >= 0) & (a.weighted_error < 0.5)).all() and (a.alpha > 0).all()
+
+
+def test_saved_model_scores_rows_independently(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from kestrel.operators.dedup import one_per_key
+
+    out = str(tmp_path / "claims_model")
+    P.train_claims_model(spark, sf001, out)
+    claims = one_per_key(P._claims(spark, sf001), ["casenum"])
+    full = {r.casenum: (r.probability, r.decision) for r in P.score_with_saved(spark, claims, out).collect()}
+    again = {r.casenum: (r.probability, r.decision) for r in P.score_with_saved(spark, claims, out).collect()}
+    assert full == again
+    part = claims.where(F.col("casenum") % 7 == 0)
+    alone = {r.casenum: (r.probability, r.decision) for r in P.score_with_saved(spark, part, out).collect()}
+    assert alone and all(full[k] == v for k, v in alone.items())
