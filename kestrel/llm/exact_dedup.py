@@ -68,11 +68,12 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     A row that is repeated with the same id and text stays once.
     """
     kept = keep_ids(docs, exact_groups(docs).filter("kept"))
-    repeated = written(docs.groupBy("doc_id").count().filter("count > 1"), "exact_dedup")
+    repeated = written(docs.groupBy("doc_id").agg(F.count("*").alias("rows")).filter("rows > 1"), "exact_dedup")
     if repeated.isEmpty():
         return kept
     again = keep_ids(kept, repeated).dropDuplicates(["doc_id", "text"])
-    once = kept.join(repeated.select(F.col("doc_id").alias("repeated_id")), F.col("doc_id").eqNullSafe(F.col("repeated_id")), "left_anti")
+    others = repeated.select(F.col("doc_id").alias("repeated_id"))
+    once = kept.join(others, kept["doc_id"].eqNullSafe(others["repeated_id"]), "left_anti")
     return once.unionByName(again)
 
 

@@ -40,4 +40,4 @@ def keep_rows(docs: DataFrame, decide: Callable[[pa.Array], np.ndarray]) -> Data
 def keep_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose doc_id is in ``ids``; NULL matches NULL."""
     wanted = ids.select(F.col("doc_id").alias("wanted_id")).distinct()
-    return docs.join(wanted, docs["doc_id"].eqNullSafe(F.col("wanted_id")), "left_semi")
+    return docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["wanted_id"]), "left_semi")

@@ -48,6 +48,13 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.stack([(c % np.uint64(BUCKETS)).astype(np.int32) for c in columns], axis=1), words.bounds
 
 
+def _features_in_parts(texts: pa.Array, size: int = 200) -> tuple[np.ndarray, np.ndarray]:
+    """The same for many texts, with little memory besides the result."""
+    parts = [_features(texts.slice(at, size)) for at in range(0, len(texts), size)]
+    counts = np.concatenate([np.zeros(1, np.int64), *(np.diff(bounds) for _, bounds in parts)])
+    return np.concatenate([np.zeros((0, 1 + len(STEMS)), np.int32), *(found for found, _ in parts)]), np.cumsum(counts)
+
+
 def _language_votes() -> np.ndarray:
     votes = np.zeros((BUCKETS, len(FUNCTION_WORDS)), np.float32)
     for i, words in enumerate(FUNCTION_WORDS.values()):
@@ -128,16 +135,16 @@ class Scorer:
         return 1 / (1 + np.exp(-np.clip(shifted.astype(np.float64), -60, 60)))
 
 
-def _first_guess(features: np.ndarray, bounds: np.ndarray, toxic: np.ndarray, prior: float = 8.0) -> np.ndarray:
+def _first_guess(features: np.ndarray, bounds: np.ndarray, rows: np.ndarray, toxic: np.ndarray, prior: float = 8.0) -> np.ndarray:
     """How much more toxic texts with each embedding row are than all texts, as log odds, for the first dimension.
 
     ``prior`` texts of the usual mix are added to each row, so that words seen
     in a few texts start near zero.
     """
     counts = np.zeros((2, BUCKETS))
-    for i, label in enumerate(toxic):
-        counts[int(label), np.unique(features[bounds[i] : bounds[i + 1]])] += 1
-    share = np.clip(toxic.mean() if len(toxic) else 0.5, 0.01, 0.99)
+    for i in rows:
+        counts[int(toxic[i]), np.unique(features[bounds[i] : bounds[i + 1]])] += 1
+    share = np.clip(toxic[rows].mean() if len(rows) else 0.5, 0.01, 0.99)
     odds = (counts[1] + prior * share) / (counts[0] + prior * (1 - share))
     return np.clip(np.log(odds * (1 - share) / share), -3, 3)
 
@@ -149,7 +156,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, epochs: int = 6, batch: int = 32, ra
     response passes the gradient on, so each step touches a few embeddings.
     """
     random = np.random.default_rng(seed)
-    features, bounds = _features(texts)
+    features, bounds = _features_in_parts(texts)
     toxic = np.asarray(toxic, np.float32)
     order = random.permutation(len(toxic))
     held, used = order[::5], np.setdiff1d(order, order[::5])
@@ -158,7 +165,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, epochs: int = 6, batch: int = 32, ra
         np.concatenate([[0], np.cumsum([bounds[i + 1] - bounds[i] for i in rows], dtype=np.int64)]).astype(np.int64),
     )
     embeddings = random.normal(0, 0.05, (BUCKETS, DIMENSIONS)).astype(np.float32)
-    embeddings[:, 0] = _first_guess(*take(used), toxic[used])
+    embeddings[:, 0] = _first_guess(features, bounds, used, toxic)
     filters = [random.normal(0, 0.1, (w, DIMENSIONS, FILTERS)).astype(np.float32) for w in WIDTHS]
     for kernel in filters:
         kernel[:, 0] += 0.5 / len(kernel)
@@ -212,8 +219,10 @@ def fit(texts: pa.Array, toxic: np.ndarray, epochs: int = 6, batch: int = 32, ra
             adjust(model.dense, dense_gradient, steps[-1])
             intercept_step += float(error.sum()) ** 2
             model.intercept -= rate * float(error.sum()) / intercept_step**0.5
-    logits, language = Scorer(model).measure(texts.take(pa.array(held, pa.int64())))
-    model.thresholds = calibrate(logits, language, toxic[held])
+    scorer, held = Scorer(model), np.sort(held)
+    measured = [scorer.measure(texts.take(pa.array(held[at : at + 200], pa.int64()))) for at in range(0, len(held), 200)]
+    if measured:
+        model.thresholds = calibrate(*(np.concatenate(x) for x in zip(*measured, strict=True)), toxic[held])
     return model
 
 
@@ -255,7 +264,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, sample_rows: int, max_ch
     return rows.join(chosen, "doc_id").select("doc_id", "text", "toxic").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000, max_chars: int = 50_000) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 5000, max_chars: int = 50_000) -> ToxicityModel:
     """Fit the classifier on a sample of the labelled rows.
 
     ``sample_rows`` bounds the rows that reach the driver and ``max_chars``
