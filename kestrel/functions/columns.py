@@ -25,7 +25,7 @@ def safe_divide(num: ColumnOrName, den: ColumnOrName, on_zero: float | None = No
 
 def int_divide(num: ColumnOrName, den: ColumnOrName) -> Column:
     """Truncating integer division, NULL on a zero denominator."""
-    return F.when(col(den) != 0, col(num).cast("long").__floordiv__(col(den).cast("long")))
+    return F.when(col(den) != 0, F.call_function("div", col(num).cast("long"), col(den).cast("long")))
 
 
 def round_half_even(c: ColumnOrName, digits: int) -> Column:

@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Any white space: ASCII controls matched by \s plus Unicode separators.
-WHITESPACE = r"[\s\p{Z}\x{FEFF}]"
+# Any white space: ASCII controls matched by \s, the information separators,
+# NEL, and the Unicode separators.
+WHITESPACE = r"[\s\x{1C}-\x{1F}\x{85}\p{Z}\x{FEFF}]"
 
 # Job-title categories of the salary study, in rule order; the first rule with
 # a keyword occurring as a substring of the lower-cased title wins.

@@ -93,7 +93,7 @@ def fit_logistic(
     label: str,
     C: float = 1.0,
     weight: Column | None = None,
-    max_iter: int = 50,
+    max_iter: int = 200,
     tol: float = 1e-10,
     start: LogisticModel | None = None,
 ) -> LogisticModel:
@@ -134,6 +134,8 @@ def fit_logistic(
                 beta = beta_new
                 break
             beta = beta_new
+        else:
+            raise RuntimeError(f"logistic regression did not converge in {max_iter} steps")
     finally:
         rows.unpersist()
     return LogisticModel(features, beta[1:].copy(), float(beta[0]))
@@ -146,7 +148,7 @@ def fit_logistic_many(
     label: str,
     C: float | dict[int, float] = 1.0,
     weight_col: str = "_w",
-    max_iter: int = 25,
+    max_iter: int = 200,
     tol: float = 1e-9,
 ) -> dict[int, LogisticModel]:
     """Fit one weighted logistic model per member over rows replicated per
@@ -198,6 +200,8 @@ def fit_logistic_many(
                     done.add(m)
             if len(done) == len(member_features):
                 break
+        else:
+            raise RuntimeError(f"{len(member_features) - len(done)} models did not converge in {max_iter} steps")
     finally:
         rows.unpersist()
     return {

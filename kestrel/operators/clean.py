@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.functions.text import clean_text
 from kestrel.operators.ordered import exact_quantiles
 
 
@@ -92,15 +93,9 @@ def coerce_numeric(df: DataFrame, c: str, errors: str = "coerce") -> DataFrame:
     return df if failed else df.withColumn(c, to_whole_number(c))
 
 
-def strip_all(c: Column) -> Column:
-    """Remove leading and trailing white space of any kind (``trim`` strips
-    only spaces)."""
-    return F.regexp_replace(c, r"^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$", "")
-
-
 def normalise_text(c: str, replacements: Mapping[str, str] | None = None) -> Column:
     """Strip surrounding white space, lower-case, then map whole values."""
-    v = F.lower(strip_all(F.col(c)))
+    v = clean_text(F.col(c))
     if replacements:
         expr = None
         for src, dst in replacements.items():

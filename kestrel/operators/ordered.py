@@ -16,12 +16,12 @@ hot value into a single row before any shuffle.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kestrel.session import shared_dir
 
@@ -146,22 +146,14 @@ def competition_rank(
     return df.join(ranks, on=keys, how="left")
 
 
-MAX_INDEXED_GROUPS = 50_000
+SKETCH_ACCURACY = 10_000
+"""A sketched quantile is off by at most one row in this many."""
 
 
 def _long_values(df: DataFrame, value_cols: Sequence[str], group_cols: list[str], feature_col: str) -> DataFrame:
-    long = df.select(
-        *group_cols,
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias(feature_col), F.col(c).cast("double").alias("value"))
-                    for c in value_cols
-                ]
-            )
-        ).alias("_kv"),
-    ).select(*group_cols, f"_kv.{feature_col}", "_kv.value")
-    return long.where(F.col("value").isNotNull())
+    pairs = [F.struct(F.lit(c).alias(feature_col), F.col(c).cast("double").alias("value")) for c in value_cols]
+    long = df.select(*group_cols, F.explode(F.array(*pairs)).alias("_kv"))
+    return long.select(*group_cols, f"_kv.{feature_col}", "_kv.value").where(F.col("value").isNotNull())
 
 
 def exact_quantiles(
@@ -170,185 +162,59 @@ def exact_quantiles(
     probs: Sequence[float],
     group_cols: Sequence[str] = (),
     feature_col: str = "feature",
-    slices: int | None = None,
+    accuracy: int = SKETCH_ACCURACY,
 ) -> DataFrame:
     """Linearly interpolated quantiles (NumPy's default, DuckDB's
     ``quantile_cont``) of each column in ``value_cols``, per group.
 
-    Exact without holding a group in one task: values are counted per
-    distinct value and range-partitioned into slices (checkpointed once).  A
-    per-slice count table, at most ``slices + groups`` rows, tells on the
-    Spark driver which slice holds each wanted rank; only those slices are
-    then scanned.  With more than ``MAX_INDEXED_GROUPS`` groups the fully
-    distributed :func:`exact_quantiles_distributed` is used instead.
+    One pass sketches each group and brackets every wanted rank between two
+    values.  A second pass counts what lies below each bracket and how often
+    each value inside it occurs.  Only those values, about four in ``accuracy`` of a
+    group's rows, are sorted, so neither a large
+    group nor a frequent value is ever held in one task.
 
     Returns one row per (group..., feature) with ``n`` and one column
     ``q_<i>`` per probability, in ``probs`` order.
     """
-    group_cols = list(group_cols)
-    spark = df.sparkSession
-    keys = [*group_cols, feature_col]
-    counts = _long_values(df, value_cols, group_cols, feature_col).groupBy(*keys, "value").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    n = _slices(df, slices)
-    shared_dir(spark)
-    ranged = (
-        counts.repartitionByRange(n, *[F.col(k) for k in keys], F.col("value"))
-        .withColumn(_PID, F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    stats = (
-        ranged.groupBy(_PID, *keys)
-        .agg(F.sum("_n").alias("cnt"))
-        .limit(n + MAX_INDEXED_GROUPS + 1)
-        .collect()
-    )
-    if len(stats) > n + MAX_INDEXED_GROUPS:
-        return exact_quantiles_distributed(df, value_cols, probs, group_cols, feature_col)
-    by_group: dict[tuple, list[tuple[int, int]]] = {}
-    for r in stats:
-        by_group.setdefault(tuple(r[k] for k in keys), []).append((r[_PID], int(r["cnt"])))
-    # wanted: (slice, group) -> local 0-based ranks; plan: (group, i) -> (lo, hi, frac)
-    wanted: dict[tuple, set[int]] = {}
-    plan: dict[tuple, tuple] = {}
-    sizes: dict[tuple, int] = {}
-    for g, parts in by_group.items():
-        parts.sort()
-        total = sum(c for _, c in parts)
-        sizes[g] = total
-        starts = []
-        acc = 0
-        for pid, c in parts:
-            starts.append((pid, acc, c))
-            acc += c
-        for i, p in enumerate(probs):
-            h = float(p) * (total - 1)
-            lo, hi = math.floor(h), math.ceil(h)
-            locs = []
-            for pos in (lo, hi):
-                for pid, start, c in starts:
-                    if start <= pos < start + c:
-                        wanted.setdefault((pid, g), set()).add(pos - start)
-                        locs.append((pid, pos - start))
-                        break
-            plan[(g, i)] = (locs[0], locs[1], h - lo)
-    if not plan:
-        schema = ", ".join(
-            [f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*group_cols).schema.fields]
-            + [f"`{feature_col}` string", "n bigint"]
-            + [f"q_{i} double" for i in range(len(probs))]
-        )
-        return spark.createDataFrame([], schema)
-    # scan only the slices that hold wanted ranks and bring back only the
-    # rows covering them; the wanted table has at most slices + groups rows
-    key_fields = [f for f in counts.schema.fields if f.name in keys]
-    wanted_schema = T.StructType(
-        [T.StructField(_PID, T.IntegerType())]
-        + [T.StructField(f.name, f.dataType) for f in sorted(key_fields, key=lambda f: keys.index(f.name))]
-        + [T.StructField("_ranks", T.ArrayType(T.LongType()))]
-    )
-    wanted_df = spark.createDataFrame(
-        [(pid, *g, sorted(r)) for (pid, g), r in wanted.items()], wanted_schema
-    )
-    local = Window.partitionBy(_PID, *keys).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cond = F.col(f"r.{_PID}") == F.col(f"w.{_PID}")
-    for k in keys:
-        cond = cond & F.col(f"r.{k}").eqNullSafe(F.col(f"w.{k}"))
-    scanned = (
-        ranged.alias("r")
-        .join(F.broadcast(wanted_df.alias("w")), cond, "inner")
-        .select(*[F.col(f"r.{c}").alias(c) for c in (_PID, *keys, "value", "_n")], F.col("w._ranks").alias("_ranks"))
-        .select("*", F.sum("_n").over(local).alias("_c"))
-    )
-    start = F.col("_c") - F.col("_n")
-    found = scanned.where(F.exists("_ranks", lambda r: (r >= start) & (r < F.col("_c")))).select(
-        _PID, *keys, "value", "_n", "_c"
-    ).collect()
-    value_at: dict[tuple, float] = {}
-    for r in found:
-        g = tuple(r[k] for k in keys)
-        end = int(r["_c"])
-        start = end - int(r["_n"])
-        for rank in wanted.get((r[_PID], g), ()):
-            if start <= rank < end:
-                value_at[(r[_PID], g, rank)] = r["value"]
-    rows = []
-    for g in by_group:
-        qs = []
-        for i in range(len(probs)):
-            (pl, rl), (ph, rh), frac = plan[(g, i)]
-            vlo = value_at[(pl, g, rl)]
-            vhi = value_at[(ph, g, rh)]
-            qs.append(vlo + (vhi - vlo) * frac)
-        rows.append((*g, sizes[g], *qs))
-    schema = T.StructType(
-        [f for f in counts.schema.fields if f.name in keys]
-        + [T.StructField("n", T.LongType())]
-        + [T.StructField(f"q_{i}", T.DoubleType()) for i in range(len(probs))]
-    )
-    ordered = T.StructType([schema[k] for k in keys] + [schema["n"]] + [schema[f"q_{i}"] for i in range(len(probs))])
-    return spark.createDataFrame(rows, ordered)
-
-
-def exact_quantiles_distributed(
-    df: DataFrame,
-    value_cols: Sequence[str],
-    probs: Sequence[float],
-    group_cols: Sequence[str] = (),
-    feature_col: str = "feature",
-) -> DataFrame:
-    """Linearly interpolated quantiles, fully distributed for any number of
-    groups: values are counted per distinct value, positioned with
-    :func:`running_totals`, and the two order statistics around
-    ``p * (n - 1)`` are picked out by a filter."""
-    group_cols = list(group_cols)
-    long = df.select(
-        *group_cols,
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias(feature_col), F.col(c).cast("double").alias("value"))
-                    for c in value_cols
-                ]
-            )
-        ).alias("_kv"),
-    ).select(*group_cols, f"_kv.{feature_col}", "_kv.value")
-    long = long.where(F.col("value").isNotNull())
     keys = [*group_cols, feature_col]
-    counts = long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_n"))
-    cum = running_totals(counts, keys, [F.col("value")], ["_n"])
-    sizes = cum.groupBy(*keys).agg(F.max("_n_cum").alias("n"))
-    placed = cum.join(sizes, on=keys, how="inner")
-    before = F.col("_n_cum") - F.col("_n")
-    wanted = []
-    for i, p in enumerate(probs):
-        h = F.lit(float(p)) * (F.col("n") - 1)
-        lo = F.floor(h)
-        hi = F.ceil(h)
-        wanted.append(
-            F.struct(
-                F.lit(i).alias("i"),
-                (h - lo).alias("frac"),
-                ((before <= lo) & (lo < F.col("_n_cum"))).alias("is_lo"),
-                ((before <= hi) & (hi < F.col("_n_cum"))).alias("is_hi"),
-            )
-        )
-    hits = placed.select(*keys, "n", "value", F.explode(F.array(*wanted)).alias("_w")).where(
-        F.col("_w.is_lo") | F.col("_w.is_hi")
-    )
-    picked = hits.groupBy(*keys, "n", F.col("_w.i").alias("i")).agg(
-        F.max(F.when(F.col("_w.is_lo"), F.col("value"))).alias("v_lo"),
-        F.max(F.when(F.col("_w.is_hi"), F.col("value"))).alias("v_hi"),
-        F.max("_w.frac").alias("frac"),
-    )
-    interpolated = picked.select(
-        *keys,
-        "n",
-        "i",
-        (F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac")).alias("q"),
-    )
-    wide = interpolated.groupBy(*keys, "n").agg(
-        *[F.max(F.when(F.col("i") == i, F.col("q"))).alias(f"q_{i}") for i in range(len(probs))]
-    )
-    return wide
+    long = _long_values(df, value_cols, list(group_cols), feature_col)
+    # A bracket must reach two rows beyond the sketch's error, so small groups need wide ones.
+    slacks = [2 / accuracy, max(0.05, 2 / accuracy)]
+    edges = [min(max(p + side, 0.0), 1.0) for slack in slacks for p in probs for side in (-slack, slack)]
+    sketched = long.groupBy(*keys).agg(
+        F.count("*").alias("n"),
+        F.min("value").alias("_min"),
+        F.max("value").alias("_max"),
+        F.percentile_approx("value", edges, accuracy).alias("_edges"),
+    )
+
+    def edge(i: int, side: int) -> Column:
+        """Lower (side 0) or upper (1) end of the narrowest bracket that is sure to hold the rank."""
+        out = F.col("_max" if side else "_min")
+        for level, slack in reversed(list(enumerate(slacks))):
+            beyond = probs[i] + slack >= 1 if side else probs[i] - slack <= 0
+            if not beyond:
+                enough = F.col("n") * (slack - 1 / accuracy) >= 2
+                out = F.when(enough, F.col("_edges")[2 * (level * len(probs) + i) + side]).otherwise(out)
+        return out
+
+    brackets = [
+        F.struct(F.lit(i).alias("i"), (F.lit(float(p)) * (F.col("n") - 1)).alias("rank"), edge(i, 0).alias("low"), edge(i, 1).alias("high"))
+        for i, p in enumerate(probs)
+    ]
+    sketched = sketched.select(*[F.col(k).alias(f"_{k}") for k in keys], "n", F.array(*brackets).alias("_brackets"))
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys))
+    # Values outside a bracket only add to its count: those below it as NULL, those above it not at all.
+    inside = (
+        long.join(sketched, same)
+        .select(*keys, "n", "value", F.explode("_brackets").alias("_b"))
+        .where(F.col("value") <= F.col("_b.high"))
+        .groupBy(*keys, "n", "_b.i", "_b.rank", F.when(F.col("value") >= F.col("_b.low"), F.col("value")).alias("value"))
+        .agg(F.count("*").alias("_n"))
+    )
+    upto = Window.partitionBy(*keys, "i").orderBy(F.col("value").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    placed = inside.withColumn("_end", F.sum("_n").over(upto))
+    at = lambda rank: F.max(F.when((F.col("_end") > rank) & (F.col("_end") - F.col("_n") <= rank), F.col("value")))
+    low, high = at(F.floor("rank")), at(F.ceil("rank"))
+    found = placed.groupBy(*keys, "n", "i", "rank").agg((low + (high - low) * (F.col("rank") - F.floor("rank"))).alias("q"))
+    return found.groupBy(*keys, "n").agg(*[F.max(F.when(F.col("i") == i, F.col("q"))).alias(f"q_{i}") for i in range(len(probs))])

@@ -3,9 +3,8 @@
 Requests arrive as raw JSON text.  Parsing, validation and scoring are native
 expressions (``from_json``, regular expressions, higher-order array
 functions), so a request is validated and scored in the task that reads it,
-without a shuffle.  The model and the threshold policies are small parameter
-tables: they are collected to the Spark driver behind a size check and applied
-as literal expressions, the same way for batch and streaming input.
+without a shuffle.  A model is one row and is applied as literal expressions;
+threshold policies are joined by the interval in which each is in force.
 """
 
 from __future__ import annotations
@@ -13,15 +12,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.arrays import all_finite
+from kestrel.operators.classify import sigmoid
 
 MAX_BODY_BYTES = 8192
-MAX_PARAMETER_ROWS = 10_000
 
-REQUEST_SCHEMA = "struct<schema_version: string, features: array<double>>"
+REQUEST_SCHEMA = "array<struct<schema_version: variant, features: variant>>"
 
 
 @dataclass(frozen=True)
@@ -103,34 +102,28 @@ def load_model(artifacts: DataFrame, kind: str, model_version: str, require_vali
 
 
 def parse_request(body: Column) -> Column:
-    """Parse a request body into (well_formed, schema_version, features).
+    """Parse a request body into (ok, schema_version, features).
 
-    Well-formed means: a JSON object, ``schema_version`` a JSON string,
-    ``features`` an array whose elements are all number tokens (NaN and
-    Infinity tokens count as numbers; quoted text and nulls do not).
+    A body is well formed if it is one JSON object and nothing else, with a
+    text ``schema_version`` and ``features`` an array of number tokens (NaN
+    and Infinity count as such; quoted text, booleans and nulls do not).
     """
-    p = F.from_json(body, REQUEST_SCHEMA, {"allowNonNumericNumbers": "true"})
-    feats = p["features"]
-    # from_json reads a quoted "NaN" as a number, so quoted elements are
-    # found on the raw text of the array
-    raw_items = F.regexp_extract(body, r"\"features\"\s*:\s*\[([^\]]*)\]", 1)
-    is_object = body.rlike(r"^\s*\{[\s\S]*\}\s*$")
-    version_is_text = body.rlike(r"\"schema_version\"\s*:\s*\"")
-    feats_are_numbers = (
-        feats.isNotNull() & ~raw_items.contains('"') & ~F.exists(feats, lambda x: x.isNull())
-    )
+    # Inside brackets a second object or trailing text makes the array longer or invalid.
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), REQUEST_SCHEMA, {"allowNonNumericNumbers": "true"})
+    request = F.try_element_at(parsed, F.lit(1))
+    version, features = request["schema_version"], request["features"]
+    numbers = F.try_variant_get(features, "$", "array<double>")
     ok = (
-        body.isNotNull()
-        & is_object
-        & p.isNotNull()
-        & p["schema_version"].isNotNull()
-        & version_is_text
-        & F.coalesce(feats_are_numbers, F.lit(False))
+        (F.size(parsed) == 1)
+        & (F.schema_of_variant(version) == "STRING")
+        & F.schema_of_variant(features).rlike(r"^ARRAY<(BIGINT|DOUBLE|DECIMAL\(\d+,\d+\)|VOID)>$")
+        & ~F.exists(numbers, lambda x: x.isNull())
     )
+    ok = F.coalesce(ok, F.lit(False))
     return F.struct(
         ok.alias("ok"),
-        p["schema_version"].alias("schema_version"),
-        F.when(ok, feats).alias("features"),
+        F.try_variant_get(version, "$", "string").alias("schema_version"),
+        F.when(ok, numbers).alias("features"),
     )
 
 
@@ -155,33 +148,24 @@ def linear_predictor(features: Column, model: Model, zero_sigma_as_one: bool) ->
     return F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + t) + F.lit(float(model.bias))
 
 
-def stable_sigmoid(z: Column) -> Column:
-    """1/(1 + exp(-z)) without overflow for large |z|."""
-    ez = F.exp(-F.abs(z))
-    return F.when(z >= 0, 1.0 / (1.0 + ez)).otherwise(ez / (1.0 + ez))
+def policy_intervals(policies: DataFrame) -> DataFrame:
+    """Threshold and version of each policy with the time from which it holds
+    and the one from which the next holds (NULL for the last).  Of policies
+    with the same start the one with the greatest version counts."""
+    one = policies.groupBy("effective_ts").agg(F.max(F.struct("policy_version", "threshold")).alias("p"))
+    return one.select(
+        F.col("p.threshold").alias("threshold"),
+        F.col("p.policy_version").alias("policy_version"),
+        "effective_ts",
+        F.lead("effective_ts").over(Window.orderBy("effective_ts")).alias("next_ts"),
+    )
 
 
-def policy_lookup(policies: DataFrame, at: Column) -> tuple[Column, Column]:
-    """(threshold, policy_version) of the policy in force at ``at``: the row
-    with the greatest effective_ts <= at.  The policy table is small and is
-    turned into one CASE expression after a size check."""
-    rows = (
-        policies.select("effective_ts", "threshold", "policy_version")
-        .orderBy(F.col("effective_ts").desc(), F.col("policy_version").desc())
-        .limit(MAX_PARAMETER_ROWS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_PARAMETER_ROWS:
-        raise ValueError("threshold policy table is larger than a parameter table should be")
-    thr = None
-    ver = None
-    for r in rows:
-        cond = at >= F.lit(r.effective_ts)
-        thr = F.when(cond, F.lit(float(r.threshold))) if thr is None else thr.when(cond, F.lit(float(r.threshold)))
-        ver = F.when(cond, F.lit(r.policy_version)) if ver is None else ver.when(cond, F.lit(r.policy_version))
-    if thr is None:
-        return F.lit(None).cast("double"), F.lit(None).cast("string")
-    return thr, ver
+def with_policy(requests: DataFrame, policies: DataFrame, at: str) -> DataFrame:
+    """Each request with the threshold and policy_version in force at its time ``at``, or NULLs."""
+    rules = policy_intervals(policies)
+    holds = (F.col(at) >= F.col("effective_ts")) & (F.col("next_ts").isNull() | (F.col(at) < F.col("next_ts")))
+    return requests.join(rules, holds, "left").drop("effective_ts", "next_ts")
 
 
 def score_logistic_requests(requests: DataFrame, model: Model, policies: DataFrame) -> DataFrame:
@@ -189,9 +173,9 @@ def score_logistic_requests(requests: DataFrame, model: Model, policies: DataFra
     check (malformed, non_finite, wrong_version, wrong_length, too_large,
     no_policy) or NULL; valid rows get probability and label under the policy
     in force when the request was received."""
-    parsed = requests.select("*", parse_request(F.col("body")).alias("_p"))
-    x = F.col("_p.features")
-    thr, ver = policy_lookup(policies, F.col("received_ts"))
+    parsed = requests.select("request_id", "received_ts", parse_request(F.col("body")).alias("_p"))
+    parsed = with_policy(parsed, policies, "received_ts")
+    x, thr, ver = F.col("_p.features"), F.col("threshold"), F.col("policy_version")
     reason = (
         F.when(~F.col("_p.ok"), "malformed")
         .when(_any(x, _non_finite), "non_finite")
@@ -209,7 +193,7 @@ def score_logistic_requests(requests: DataFrame, model: Model, policies: DataFra
         ver.alias("_ver"),
     )
     valid = F.col("reason").isNull()
-    prob = F.when(valid, stable_sigmoid(linear_predictor(F.col("_x"), model, zero_sigma_as_one=True)))
+    prob = F.when(valid, sigmoid(linear_predictor(F.col("_x"), model, zero_sigma_as_one=True)))
     return staged.select(
         "request_id",
         "received_ts",

@@ -16,10 +16,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators.ordered import exact_quantiles
+from kestrel.operators.ordered import exact_quantiles, running_totals
 
 TINY = 1e-12
-MAX_LEVELS = 100_000
 
 
 def _non_finite(c: Column) -> Column:
@@ -27,8 +26,14 @@ def _non_finite(c: Column) -> Column:
     return F.isnan(x) | (F.abs(x) == F.lit(float("inf")))
 
 
+def _finite_or_error(name: str) -> Column:
+    return F.when(_non_finite(F.col(name)), F.raise_error(F.lit(f"non-finite value in {name}"))).otherwise(F.col(name))
+
+
 def check_finite(df: DataFrame, columns: Sequence[str]) -> None:
     """Fail when any selected value is NaN or infinite."""
+    if not columns:
+        return
     bad = df.agg(*[F.count_if(_non_finite(F.col(c))).alias(c) for c in columns]).first()
     offenders = [c for c in columns if bad[c]]
     if offenders:
@@ -182,11 +187,14 @@ STEP_TYPES: dict[str, type[Transform]] = {
 
 @dataclass
 class Pipeline:
-    """Ordered steps; each is fitted on the previous step's output."""
+    """Ordered steps; each is fitted on the previous step's output.
+
+    NaN and infinite inputs are errors, when fitting and when applying."""
 
     steps: list[Transform]
 
     def fit(self, df: DataFrame) -> Pipeline:
+        check_finite(df, self.inputs(df))
         fitted = []
         cur = df
         for step in self.steps:
@@ -195,7 +203,12 @@ class Pipeline:
             cur = f.apply(cur)
         return Pipeline(fitted)
 
+    def inputs(self, df: DataFrame) -> list[str]:
+        """Columns of ``df`` that any step reads."""
+        return [c for c in df.columns if any(c in step.columns for step in self.steps)]
+
     def apply(self, df: DataFrame) -> DataFrame:
+        df = df.withColumns({c: _finite_or_error(c) for c in self.inputs(df)})
         for step in self.steps:
             df = step.apply(df)
         return df
@@ -239,12 +252,25 @@ def load_pipeline(spark: SparkSession, path: str) -> Pipeline:
 
 
 def fit_levels(df: DataFrame, col: str) -> list:
-    """Distinct non-NULL values sorted ascending (code-point order for text)."""
+    """Distinct non-NULL values sorted ascending (code-point order for text),
+    for encodings with a column or row per level.  Codes for any number of
+    levels come from :func:`level_codes`."""
     levels = df.where(F.col(col).isNotNull()).select(col).distinct()
-    rows = levels.orderBy(col).limit(MAX_LEVELS + 1).collect()
-    if len(rows) > MAX_LEVELS:
-        raise ValueError(f"{col} has too many levels to encode")
-    return [r[0] for r in rows]
+    return [r[0] for r in levels.orderBy(col).collect()]
+
+
+def level_codes(df: DataFrame, col: str) -> DataFrame:
+    """Table (level, code): codes 0..k-1 of the distinct non-NULL values in ascending order."""
+    levels = df.where(F.col(col).isNotNull()).select(F.col(col).alias("level")).distinct().withColumn("_one", F.lit(1))
+    return running_totals(levels, [], [F.col("level")], ["_one"]).select("level", (F.col("_one_cum") - 1).cast("int").alias("code"))
+
+
+def encode_levels(df: DataFrame, col: str, codes: DataFrame, name: str) -> DataFrame:
+    """``df`` with the code of each value of ``col``; NULL stays NULL, and a
+    value that ``codes`` lacks fails the job."""
+    unseen = F.raise_error(F.concat(F.lit(f"unseen category in {col}: "), F.col(col).cast("string"))).cast("int")
+    code = F.when(F.col(col).isNotNull() & F.col("code").isNull(), unseen).otherwise(F.col("code"))
+    return df.join(codes, F.col(col) == F.col("level"), "left").withColumn(name, code).drop("level", "code")
 
 
 def ordinal_codes(col: str, levels: Sequence, strict: bool = True) -> Column:

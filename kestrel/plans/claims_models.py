@@ -20,6 +20,7 @@ from kestrel.operators.dedup import one_per_key
 from kestrel.operators.splits import kfold, split_random
 from kestrel.session import run_dir
 from kestrel.sources.sinks import write_table
+from kestrel.sources.store import latest_version, load_version, save_version
 from kestrel.sources.tables import read_table
 
 FEATURES = ["clmsex", "clminsur", "seatbelt", "clmage", "loss"]
@@ -290,33 +291,27 @@ def grid_search(spark: SparkSession, base_dir: str, grid=(0.01, 0.1, 1.0, 10.0),
     return spark.createDataFrame([(c, m, c == best) for c, m in means], "c double, mean_test_accuracy double, is_best boolean")
 
 
-def _save_json(spark: SparkSession, path: str, payload: dict) -> None:
-    spark.createDataFrame([(json.dumps(payload),)], "artifact string").coalesce(1).write.mode("overwrite").json(path)
-
-
-def _load_json(spark: SparkSession, path: str) -> dict:
-    return json.loads(spark.read.schema("artifact string").json(path).first()["artifact"])
+CLAIMS_MODEL = "claims_model"
+"""Name of the stored claims model."""
 
 
 def train_claims_model(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
-    """Fit the claims model and save imputer, capper, scaler and model under
-    ``out``; return the one-row training summary."""
+    """Fit the claims model and store imputer, capper, scaler and model as its
+    next version; the feature ranking goes to ``out``.  Returns the one-row
+    training summary."""
     rows, fills = prepared(spark, base_dir)
     rows = rows.cache()
     train = rows.where(F.col("_split") == "train")
     test = rows.where(F.col("_split") == "test")
     write_table(anova_table(train, FEATURES, LABEL), f"{out}/feature_ranking")
     caps, scaler, model = _scaled_model(train)
-    _save_json(
-        spark,
-        f"{out}/model",
-        {
-            "imputer": fills,
-            "capper": {c: list(v) for c, v in caps.items()},
-            "scaler": {"columns": scaler.columns, **scaler.params},
-            "logistic": json.loads(model.to_json()),
-        },
-    )
+    artifact = {
+        "imputer": fills,
+        "capper": {c: list(v) for c, v in caps.items()},
+        "scaler": {"columns": scaler.columns, **scaler.params},
+        "logistic": json.loads(model.to_json()),
+    }
+    save_version(spark.createDataFrame([(json.dumps(artifact),)], "artifact string"), CLAIMS_MODEL)
     scored = _transform(test, caps, scaler).withColumn("_p", model.probability())
     ev = _evaluate(scored)
     counts = rows.agg(
@@ -335,10 +330,10 @@ def claims_model_training(spark: SparkSession, base_dir: str) -> DataFrame:
     return train_claims_model(spark, base_dir, run_dir(spark, "claims_model"))
 
 
-def score_with_saved(spark: SparkSession, claims: DataFrame, model_dir: str) -> DataFrame:
-    """Score claims with a saved model: the saved imputation, capping and
-    scaling are applied as literals, never refitted."""
-    art = _load_json(spark, f"{model_dir}/model")
+def score_with_saved(spark: SparkSession, claims: DataFrame, version: int | None = None) -> DataFrame:
+    """Score claims with a stored model, by default the newest: its imputation,
+    capping and scaling are applied as literals, never refitted."""
+    art = json.loads(load_version(spark, CLAIMS_MODEL, version).first()["artifact"])
     fills = art["imputer"]
     caps = {c: tuple(v) for c, v in art["capper"].items()}
     sc = art["scaler"]
@@ -354,12 +349,13 @@ def score_with_saved(spark: SparkSession, claims: DataFrame, model_dir: str) ->
 
 
 def claims_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Train and save the claims model, reload it and score each distinct
-    claim; decisions are written as a table."""
+    """Score each distinct claim with the newest stored claims model; decisions
+    are written as a table.  Only if none is stored yet, one is trained first."""
     out = run_dir(spark, "claims_scoring")
-    train_claims_model(spark, base_dir, out)
+    if latest_version(spark, CLAIMS_MODEL) is None:
+        train_claims_model(spark, base_dir, out)
     claims = one_per_key(_claims(spark, base_dir), ["casenum"])
-    return write_table(score_with_saved(spark, claims, out), f"{out}/decisions")
+    return write_table(score_with_saved(spark, claims), f"{out}/decisions")
 
 
 def scaler_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -444,7 +440,7 @@ def bagging(spark: SparkSession, base_dir: str, n_members: int = 100, row_rate:
     return spark.createDataFrame([(n_members, ev["accuracy"], ev["auc"])], "n_members int, test_accuracy double, test_auc double")
 
 
-def adaboost(spark: SparkSession, base_dir: str, rounds: int = 100, newton_steps: int = 6) -> DataFrame:
+def adaboost(spark: SparkSession, base_dir: str, rounds: int = 100) -> DataFrame:
     """AdaBoost (SAMME, two classes) with weighted logistic base models.
     Row weights are a function of the earlier rounds' mistakes, computed as
     an expression each round, so no weight column is carried between jobs."""
@@ -455,7 +451,6 @@ def adaboost(spark: SparkSession, base_dir: str, rounds: int = 100, newton_steps
     scaler = T.StandardScaler(["clmage", "loss"]).fit(K.cap(train, caps))
     train_x = _transform(train, caps, scaler).cache()
     test_x = _transform(test, caps, scaler).cache()
-    n = train_x.count()
     y = F.col(LABEL)
     log_w = F.lit(0.0)
     vote = F.lit(0.0)
@@ -463,11 +458,11 @@ def adaboost(spark: SparkSession, base_dir: str, rounds: int = 100, newton_steps
     prev_model = None
     try:
         for r in range(1, rounds + 1):
-            # normalised weights (mean 1 over the training rows)
+            # the weights of the training rows sum to 1
             raw = F.exp(log_w)
             total = train_x.agg(F.sum(raw)).first()[0]
-            w = raw * F.lit(n / total)
-            model = Cl.fit_logistic(train_x, FEATURES, LABEL, C=1.0, weight=w, max_iter=newton_steps, start=prev_model)
+            w = raw / F.lit(total)
+            model = Cl.fit_logistic(train_x, FEATURES, LABEL, C=1.0, weight=w, start=prev_model)
             prev_model = model
             miss = ((model.logit() >= 0).cast("int") != y).cast("double")
             err = train_x.agg(F.sum(w * miss) / F.sum(w)).first()[0]

@@ -14,10 +14,11 @@ from kestrel.operators import transforms as T
 from kestrel.operators.dedup import one_per_key, unique_visits
 from kestrel.operators.splits import split_ordered as ordered_split
 from kestrel.session import run_dir
-from kestrel.sources.sinks import write_table
+from kestrel.sources.store import load_version, save_version
 from kestrel.sources.tables import read_table
 
 TRAIN_END = "2026-09-01T00:00:00"
+SNAPSHOT, DRIFT_REPORT = "visit_feature_snapshot", "visit_drift_report"
 VISIT_FEATURES = ["time_on_site", "age", "area_income", "internet_usage"]
 
 
@@ -40,13 +41,13 @@ def _periods(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame,
 
 
 def feature_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Training-period summary per visit feature, stored as a versioned
-    drift baseline table."""
+    """Training-period summary per visit feature, stored as the next version of
+    the drift baseline."""
     visits, train, _ = _periods(spark, base_dir)
     snap = D.feature_snapshot(train, VISIT_FEATURES)
-    out = write_table(snap.coalesce(1), f"{run_dir(spark, 'feature_snapshot')}/version=1")
+    version = save_version(snap.coalesce(1), SNAPSHOT)
     visits.unpersist()
-    return out
+    return load_version(spark, SNAPSHOT, version).select(*snap.columns)
 
 
 def _snapshot_sql() -> str:
@@ -75,17 +76,17 @@ def percentile_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def drift_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean shift, deviation ratio, flag and PSI of production features
-    against the training period; stores the train snapshot and the report."""
+    against the training period; stores the baseline and the report as their
+    next versions."""
     visits, train, prod = _periods(spark, base_dir)
-    out = run_dir(spark, "drift_monitor")
     q = D.train_quantiles(train, VISIT_FEATURES)
-    write_table(D.snapshot_from(train, VISIT_FEATURES, q).coalesce(1), f"{out}/train_snapshot")
+    save_version(D.snapshot_from(train, VISIT_FEATURES, q).coalesce(1), SNAPSHOT)
     report = D.mean_shift(train, prod, VISIT_FEATURES).join(
         D.psi(train, prod, VISIT_FEATURES, quantiles=q), on="feature", how="left"
     )
-    table = write_table(report.coalesce(1), f"{out}/report")
+    version = save_version(report.coalesce(1), DRIFT_REPORT)
     visits.unpersist()
-    return table
+    return load_version(spark, DRIFT_REPORT, version).select(*report.columns)
 
 
 def standard_scale(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -151,8 +152,8 @@ def ordinal_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Country codes 0..k-1 in sorted order, fitted on the training period;
     a country not seen in training fails the job."""
     v = _visits(spark, base_dir)
-    levels = T.fit_levels(v.where(is_training_period()), "country")
-    return v.select("visit_id", "country", T.ordinal_codes("country", levels).alias("country_code"))
+    codes = T.level_codes(v.where(is_training_period()), "country")
+    return T.encode_levels(v.select("visit_id", "country"), "country", codes, "country_code")
 
 
 ORDINAL_ENCODE_SQL = """

@@ -13,6 +13,7 @@ from kestrel.operators import metrics as M
 from kestrel.operators.splits import split_stratified as stratified
 from kestrel.session import run_dir
 from kestrel.sources.sinks import write_table
+from kestrel.sources.store import load_version, save_version
 from kestrel.sources.tables import read_table
 
 BY = ["model_version"]
@@ -174,10 +175,14 @@ FROM b GROUP BY 1, 2
 """
 
 
+SCORE_SPLIT = "score_split"
+
+
 def threshold_policy_job(spark: SparkSession, base_dir: str, run_date: dt.date | None = None) -> DataFrame:
     """Sweep 19 thresholds (0.05..0.95) on validation scores, keep the best-F1
     threshold with the validation AUC as policy version 1.0 per model, and
-    write the sweep, the ROC points and the policy rows as tables."""
+    write the sweep and the ROC points as tables.  Each model's policy row is
+    stored as the next version of threshold_policy/<model>."""
     val = _scores(spark, base_dir, "validation")
     out = run_dir(spark, "threshold_policy")
     sweep = M.threshold_sweep(val, BY, steps=20, k_from=1, k_to=19).select(
@@ -199,11 +204,15 @@ def threshold_policy_job(spark: SparkSession, base_dir: str, run_date: dt.date |
         "validation_auc",
         F.lit(day).alias("date_utc"),
     )
-    return write_table(policy.coalesce(1), f"{out}/policy")
+    policy = write_table(policy.coalesce(1), f"{out}/policy")
+    for row in policy.select("model_version").collect():
+        save_version(policy.where(F.col("model_version") == row["model_version"]), f"threshold_policy/{row['model_version']}")
+    return policy
 
 
 def split_stratified(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Exact 60/20/20 per-class split of the score rows, saved for later jobs."""
+    """Exact 60/20/20 per-class split of the score rows, stored as the next version of score_split."""
     s = read_table(spark, base_dir, "model_scores").select("score_id", "y_true")
     out = stratified(s, "score_id", "y_true", seed=42)
-    return write_table(out.select("score_id", "y_true", "split"), f"{run_dir(spark, 'split_membership')}/scores")
+    version = save_version(out.select("score_id", "y_true", "split"), SCORE_SPLIT)
+    return load_version(spark, SCORE_SPLIT, version).select("score_id", "y_true", "split")

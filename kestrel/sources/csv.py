@@ -18,24 +18,28 @@ _OPTIONS = {
     "timestampFormat": TS_FORMAT,
     "quoteAll": "false",
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
 
+_WRITE = _OPTIONS | {"nullValue": "", "emptyValue": '""'}
+# An unquoted empty field is NULL whatever nullValue says; a quoted one stays an empty string
+# as long as nullValue is something else.
+_READ = _OPTIONS | {"nullValue": "\x00"}
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` as CSV part files with a header row."""
-    df.write.mode(mode).options(**_OPTIONS).csv(path)
+    df.write.mode(mode).options(**_WRITE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read CSV files written by :func:`write_csv` with a declared schema."""
     return (
         spark.read.schema(schema)
-        .options(**_OPTIONS)
+        .options(**_READ)
         .option("mode", "FAILFAST")
         .option("enforceSchema", "false")
         .csv(path)

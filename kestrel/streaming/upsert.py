@@ -1,16 +1,16 @@
 """Keyed merge of the ad delivery feed: the latest restatement wins.
 
-Each micro-batch of the feed is reduced to its latest row per (ad, day) and
-written into a folder named by the batch id (a replay overwrites its own
-folder).  The current table is the latest row per key over all merged
-batches, so the result does not depend on arrival order or batching, merging
-a batch again changes nothing, and an older delivery never overwrites a
-newer one.  :func:`compact` folds the merged batches into one snapshot.
+The table is kept by report date.  A micro-batch reads the current rows of
+the dates it touches, merges its own into them and writes those dates anew
+under its batch id; for each date the newest batch counts.  The result does
+not depend on the order of arrival or on batching, and a batch that is
+replayed writes the same rows in the same place.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kestrel.operators.dedup import latest_per_key
@@ -18,16 +18,42 @@ from kestrel.sources.tables import SCHEMAS
 
 KEYS = ["ad_id", "report_date"]
 VERSION = "loaded_at"
+_SCHEMA = f"{SCHEMAS['ad_spend']}, day date, batch_id long"
+
+
+def _snapshot(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+    """The rows of each date from the newest batch, or from the newest before a given one."""
+    table = spark.read.schema(_SCHEMA).parquet(root)
+    if before is not None:
+        table = table.where(F.col("batch_id") < before)
+    newest = table.groupBy("day").agg(F.max("batch_id").alias("newest"))
+    newest = newest.withColumnRenamed("day", "newest_day")
+    return table.join(newest, F.col("day").eqNullSafe(F.col("newest_day")) & (F.col("batch_id") == F.col("newest"))).select(*table.columns)
 
 
 def merge_batch(batch: DataFrame, root: str, batch_id: int) -> None:
     """Merge one batch of feed rows into the keyed table at ``root``."""
-    latest_per_key(batch, KEYS, VERSION).write.mode("overwrite").parquet(f"{root}/merged/batch_id={batch_id}")
+    spark = batch.sparkSession
+    rows = batch.withColumn("day", F.col("report_date"))
+    days = [row[0] for row in rows.select("day").distinct().collect()]
+    touched = F.col("day").isin([day for day in days if day is not None])
+    if None in days:
+        touched = touched | F.col("day").isNull()
+    current = _snapshot(spark, root, before=batch_id).where(touched).drop("batch_id")
+    (
+        latest_per_key(current.unionByName(rows), KEYS, VERSION)
+        .withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day", "batch_id")
+        .parquet(root)
+    )
 
 
 def start_ad_spend_merge(
     spark: SparkSession, source_dir: str, root: str, checkpoint_dir: str, files_per_batch: int = 1, available_now: bool = True
 ) -> StreamingQuery:
+    spark.createDataFrame([], _SCHEMA).write.mode("append").partitionBy("day", "batch_id").parquet(root)
     stream = spark.readStream.schema(SCHEMAS["ad_spend"]).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     w = stream.writeStream.foreachBatch(lambda b, i: merge_batch(b, root, i)).option("checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
@@ -36,14 +62,4 @@ def start_ad_spend_merge(
 
 def current_table(spark: SparkSession, root: str) -> DataFrame:
     """One row per (ad_id, report_date) carrying the greatest loaded_at."""
-    merged = spark.read.schema(SCHEMAS["ad_spend"] + ", batch_id long").parquet(f"{root}/merged").drop("batch_id")
-    return latest_per_key(merged, KEYS, VERSION).select(
-        "ad_id", "report_date", "campaign", "impressions", "clicks", "cost", "loaded_at"
-    )
-
-
-def compact(spark: SparkSession, root: str, snapshot_dir: str) -> DataFrame:
-    """Write the current table as one snapshot and continue from it."""
-    table = current_table(spark, root)
-    table.write.mode("overwrite").parquet(snapshot_dir)
-    return spark.read.schema(table.schema).parquet(snapshot_dir)
+    return _snapshot(spark, root).select("ad_id", "report_date", "campaign", "impressions", "clicks", "cost", "loaded_at")

@@ -1,30 +1,29 @@
 """Streaming ingestion of the ad visit log.
 
-* :func:`start_visit_dedup` keeps a deduplicated visit table: repeated
-  deliveries of a visit are dropped with state bounded by a watermark on the
-  arrival time, and the table is written by the exactly-once file sink,
-  partitioned by UTC view date.
-* :func:`start_hourly_stats` counts views and clicks per ad and UTC hour of
-  view time, leaving out views that arrive more than a day late (they go to a
-  side table).  Updated window counts are written per micro-batch into a
-  folder named by the batch id, so a replayed batch overwrites itself; the
-  final table keeps each window's row from the latest batch.
-
-Both read files with the declared ``ad_visits`` schema and checkpoint their
-progress, so a stopped query restarts where it left off.
+Every micro-batch adds to a visit table only those visits that the table does
+not have yet.  Repeated deliveries of a visit are copies, so they share its
+view date, and only the dates that a batch touches are looked up.  A visit is
+therefore never dropped for arriving late, and the query keeps no state that
+grows with the stream.
+
+Each batch writes its own partitions, named by the batch id, so a batch that
+is replayed after a failure replaces what it wrote before.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kestrel.functions.columns import utc_date, utc_hour_start
+from kestrel.operators.dedup import one_per_key
 from kestrel.sources.tables import SCHEMAS
 
-LATE_AFTER = "24 hours"
-_LATE_SECONDS = 24 * 3600
+LATE_AFTER_SECONDS = 24 * 3600
+"""Views that arrive later than this after they happened do not count in the hourly numbers."""
+_TABLE_SCHEMA = f"{SCHEMAS['ad_visits']}, view_date date, batch_id long"
+_STATS_SCHEMA = "ad_id bigint, window_start timestamp, views bigint, clicks bigint, late_views bigint, batch_id long"
 
 
 def read_visit_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -35,85 +34,96 @@ def read_visit_stream(spark: SparkSession, source_dir: str, files_per_batch: int
     )
 
 
+def _write_batch(df: DataFrame, batch_id: int, path: str, *partitions: str) -> None:
+    """Replace the partitions of this batch; those of other batches stay."""
+    (
+        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partitions, "batch_id")
+        .parquet(path)
+    )
+
+
+def _create(spark: SparkSession, schema: str, path: str, *partitions: str) -> None:
+    """Make an empty table unless there is one."""
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(*partitions, "batch_id").parquet(path)
+
+
+def add_new_visits(batch: DataFrame, batch_id: int, table_dir: str) -> DataFrame:
+    """Write the visits of a batch that the table lacks; returns them."""
+    spark = batch.sparkSession
+    visits = one_per_key(batch, ["visit_id"]).withColumn("view_date", utc_date("ts"))
+    dates = [row[0] for row in visits.select("view_date").distinct().collect()]
+    table = spark.read.schema(_TABLE_SCHEMA).parquet(table_dir)
+    known = table.where(F.col("view_date").isin(dates) & (F.col("batch_id") != batch_id)).select("visit_id")
+    _write_batch(visits.join(known, "visit_id", "left_anti"), batch_id, table_dir, "view_date")
+    table = spark.read.schema(_TABLE_SCHEMA).parquet(table_dir)
+    return table.where(F.col("view_date").isin(dates) & (F.col("batch_id") == batch_id))
+
+
 def start_visit_dedup(
-    spark: SparkSession,
-    source_dir: str,
-    table_dir: str,
-    checkpoint_dir: str,
-    arrival_slack: str = "1 hour",
-    available_now: bool = True,
+    spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
     """Deduplicate visits by ``visit_id`` into a table partitioned by view date."""
-    visits = read_visit_stream(spark, source_dir)
-    deduped = (
-        visits.withWatermark("ingest_ts", arrival_slack)
-        .dropDuplicatesWithinWatermark(["visit_id"])
-        .withColumn("view_date", utc_date("ts"))
-    )
+    _create(spark, _TABLE_SCHEMA, table_dir, "view_date")
     writer = (
-        deduped.writeStream.format("parquet")
-        .option("path", table_dir)
+        read_visit_stream(spark, source_dir)
+        .writeStream.foreachBatch(lambda batch, batch_id: add_new_visits(batch, batch_id, table_dir) and None)
         .option("checkpointLocation", checkpoint_dir)
-        .partitionBy("view_date")
-        .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def read_visit_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The deduplicated visit table (only files committed by the sink)."""
-    cols = [f.split(" ")[0] for f in SCHEMAS["ad_visits"].split(", ")]
-    return spark.read.parquet(table_dir).select(*cols)
+    """The deduplicated visit table."""
+    return spark.read.schema(_TABLE_SCHEMA).parquet(table_dir).drop("view_date", "batch_id")
 
 
-def _is_late(df: DataFrame) -> F.Column:
-    return (F.unix_micros("ingest_ts") - F.unix_micros("ts")) > F.lit(_LATE_SECONDS * 1_000_000)
+def _is_late() -> Column:
+    return (F.unix_micros("ingest_ts") - F.unix_micros("ts")) > F.lit(LATE_AFTER_SECONDS * 1_000_000)
 
 
 def start_hourly_stats(
-    spark: SparkSession,
-    source_dir: str,
-    out_dir: str,
-    checkpoint_dir: str,
-    available_now: bool = True,
-) -> list[StreamingQuery]:
-    """Views and clicks per (ad, UTC hour of view time) over on-time views;
-    late views are appended to a side table.  Returns the two queries."""
-    visits = read_visit_stream(spark, source_dir)
-    on_time = (
-        visits.where(~_is_late(visits))
-        .withWatermark("ts", "25 hours")
-        .dropDuplicatesWithinWatermark(["visit_id"])
-    )
-    counts = on_time.groupBy("ad_id", utc_hour_start("ts").alias("window_start")).agg(
-        F.count(F.lit(1)).alias("views"), F.count_if(F.col("clicked") == 1).alias("clicks")
-    )
-
-    def write_updates(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .parquet(f"{out_dir}/updates/batch_id={batch_id}")
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, available_now: bool = True
+) -> StreamingQuery:
+    """Count views and clicks per ad and UTC hour of the view, and late views apart.
+
+    Each batch counts the visits that are new to the table it keeps, so every
+    visit counts once, in whatever batch it arrives."""
+    table_dir, stats_dir = f"{out_dir}/visits", f"{out_dir}/stats"
+    _create(spark, _TABLE_SCHEMA, table_dir, "view_date")
+    _create(spark, _STATS_SCHEMA, stats_dir)
+
+    def count_new(batch: DataFrame, batch_id: int) -> None:
+        late = F.coalesce(_is_late(), F.lit(False))
+        counts = (
+            add_new_visits(batch, batch_id, table_dir)
+            .groupBy("ad_id", utc_hour_start("ts").alias("window_start"))
+            .agg(
+                F.count_if(~late).alias("views"),
+                F.count_if(~late & (F.col("clicked") == 1)).alias("clicks"),
+                F.count_if(late).alias("late_views"),
+            )
         )
+        _write_batch(counts, batch_id, stats_dir)
+
+    writer = read_visit_stream(spark, source_dir).writeStream.foreachBatch(count_new).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
 
-    w = counts.writeStream.outputMode("update").foreachBatch(write_updates).option(
-        "checkpointLocation", f"{checkpoint_dir}/counts"
-    )
-    late = visits.where(_is_late(visits)).writeStream.format("parquet").option("path", f"{out_dir}/late").option(
-        "checkpointLocation", f"{checkpoint_dir}/late"
-    )
-    if available_now:
-        w, late = w.trigger(availableNow=True), late.trigger(availableNow=True)
-    return [w.start(), late.start()]
+
+def _totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    counts = spark.read.schema(_STATS_SCHEMA).parquet(f"{out_dir}/stats")
+    return counts.groupBy("ad_id", "window_start").agg(*(F.sum(c).alias(c) for c in ("views", "clicks", "late_views")))
 
 
 def read_hourly_stats(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Final counts: each (ad, window) from the latest micro-batch that updated it."""
-    upd = spark.read.schema("ad_id bigint, window_start timestamp, views bigint, clicks bigint, batch_id long").parquet(
-        f"{out_dir}/updates"
-    )
-    latest = upd.groupBy("ad_id", "window_start").agg(
-        F.max_by(F.struct("views", "clicks"), "batch_id").alias("r")
-    )
-    return latest.select("ad_id", "window_start", F.col("r.views").alias("views"), F.col("r.clicks").alias("clicks"))
+    """Views and clicks of each ad and hour over all batches so far, without late views."""
+    return _totals(spark, out_dir).where("views > 0").drop("late_views")
+
+
+def read_late_views(spark: SparkSession, out_dir: str) -> DataFrame:
+    """How many views of each ad and hour came too late to count."""
+    return _totals(spark, out_dir).where("late_views > 0").select("ad_id", "window_start", "late_views")

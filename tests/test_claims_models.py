@@ -111,9 +111,9 @@ def test_saved_model_scores_rows_independently(spark, sf001, tmp_path):
     out = str(tmp_path / "claims_model")
     P.train_claims_model(spark, sf001, out)
     claims = one_per_key(P._claims(spark, sf001), ["casenum"])
-    full = {r.casenum: (r.probability, r.decision) for r in P.score_with_saved(spark, claims, out).collect()}
-    again = {r.casenum: (r.probability, r.decision) for r in P.score_with_saved(spark, claims, out).collect()}
+    full = {r.casenum: (r.probability, r.decision) for r in P.score_with_saved(spark, claims).collect()}
+    again = {r.casenum: (r.probability, r.decision) for r in P.score_with_saved(spark, claims).collect()}
     assert full == again
     part = claims.where(F.col("casenum") % 7 == 0)
-    alone = {r.casenum: (r.probability, r.decision) for r in P.score_with_saved(spark, part, out).collect()}
+    alone = {r.casenum: (r.probability, r.decision) for r in P.score_with_saved(spark, part).collect()}
     assert alone and all(full[k] == v for k, v in alone.items())

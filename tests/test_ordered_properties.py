@@ -22,7 +22,7 @@ def test_quantiles_and_ranks_match_numpy(spark, seed, slices, n):
     values = rng.integers(-5, 6, size=n).astype(float)
     df = spark.createDataFrame([(str(g), float(v)) for g, v in zip(groups, values)], "g string, v double")
     probs = [0.0, 0.3, 0.5, 0.9, 1.0]
-    got = {r.g: r for r in exact_quantiles(df, ["v"], probs, group_cols=["g"], slices=slices).collect()}
+    got = {r.g: r for r in exact_quantiles(df, ["v"], probs, group_cols=["g"], accuracy=10 * slices).collect()}
     for g in set(groups):
         x = values[groups == g]
         exp = np.quantile(x, probs)

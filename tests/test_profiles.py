@@ -56,22 +56,22 @@ def test_iqr_cap_is_idempotent(spark, sf001):
     assert once.exceptAll(twice).count() == 0
 
 
-def test_quantile_paths_agree_with_numpy(spark):
+@pytest.mark.parametrize("accuracy", [8, 50, 10_000])
+def test_quantiles_agree_with_numpy(spark, accuracy):
+    """Also with brackets so wide or narrow that they cut through ties, and with many groups."""
     import numpy as np
 
-    from kestrel.operators.ordered import exact_quantiles, exact_quantiles_distributed
+    from kestrel.operators.ordered import exact_quantiles
 
     rng = np.random.default_rng(3)
-    vals = [(g, float(v)) for g in ("a", "b", "c") for v in rng.integers(0, 40, size=57 if g != "c" else 1)]
-    vals += [("a", None), ("b", 5.0), ("b", 5.0)]
+    vals = [(g, float(v)) for g in ("a", "b", "c") for v in rng.integers(0, 40, size=257 if g != "c" else 1)]
+    vals += [(f"d{i}", float(v)) for i in range(300) for v in rng.normal(size=3)]
+    vals += [("a", None), ("b", 5.0), ("b", 5.0), (None, 1.0), (None, 2.0)]
     df = spark.createDataFrame(vals, "g string, v double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
-    fast = {r.g: r for r in exact_quantiles(df, ["v"], probs, group_cols=["g"], slices=5).collect()}
-    slow = {r.g: r for r in exact_quantiles_distributed(df, ["v"], probs, group_cols=["g"]).collect()}
-    for g in ("a", "b", "c"):
-        x = np.array([v for k, v in vals if k == g and v is not None])
-        exp = np.quantile(x, probs)
-        assert fast[g].n == len(x) == slow[g].n
-        for i in range(len(probs)):
-            assert fast[g][f"q_{i}"] == pytest.approx(exp[i], abs=1e-12)
-            assert slow[g][f"q_{i}"] == pytest.approx(exp[i], abs=1e-12)
+    found = {r.g: r for r in exact_quantiles(df, ["v"], probs, group_cols=["g"], accuracy=accuracy).collect()}
+    assert set(found) == {g for g, _ in vals}
+    for g, row in found.items():
+        own = np.array([v for k, v in vals if k == g and v is not None])
+        assert row.n == len(own)
+        assert [row[f"q_{i}"] for i in range(len(probs))] == pytest.approx(np.quantile(own, probs).tolist(), abs=1e-12)
