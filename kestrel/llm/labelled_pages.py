@@ -10,7 +10,7 @@ from __future__ import annotations
 CONTAINERS = (
     "<article>", '<article class="post">', "<main>", '<main id="main"><article>', '<div class="content">',
     '<div id="content">', '<div class="article-body">', '<div class="entry-content">', '<div class="post-content">',
-    '<section class="story">', '<div role="main">', '<div class="text">', "<div>", "<section>", '<div itemprop="articleBody">', "",
+    '<div class="post">', '<div class="article">', '<div class="main">', '<div class="body">', '<section class="story">', '<div role="main">', '<div class="text">', "<div>", "<section>", '<div itemprop="articleBody">', "",
 )
 """Start tags around the main text; the empty one leaves it in the body."""
 
