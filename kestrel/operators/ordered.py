@@ -170,8 +170,8 @@ def exact_quantiles(
     One pass sketches each group and brackets every wanted rank between two
     values.  A second pass counts what lies below each bracket and how often
     each value inside it occurs.  Only those values, about four in ``accuracy`` of a
-    group's rows, are sorted, so neither a large
-    group nor a frequent value is ever held in one task.
+    large group's rows, are sorted, so neither a large group nor a frequent
+    value is ever held in one task.
 
     Returns one row per (group..., feature) with ``n`` and one column
     ``q_<i>`` per probability, in ``probs`` order.
@@ -180,29 +180,21 @@ def exact_quantiles(
     long = _long_values(df, value_cols, list(group_cols), feature_col)
     # A bracket must reach two rows beyond the sketch's error, so small groups need wide ones.
     slacks = [2 / accuracy, max(0.05, 2 / accuracy)]
-    edges = [min(max(p + side, 0.0), 1.0) for slack in slacks for p in probs for side in (-slack, slack)]
+    edges = [[min(max(p + side, 0.0), 1.0) for p in probs for side in (-slack, slack)] for slack in slacks]
     sketched = long.groupBy(*keys).agg(
         F.count("*").alias("n"),
-        F.min("value").alias("_min"),
-        F.max("value").alias("_max"),
-        F.percentile_approx("value", edges, accuracy).alias("_edges"),
+        F.array(F.min("value"), F.max("value")).alias("_range"),
+        *(F.percentile_approx("value", own, accuracy).alias(f"_edges{i}") for i, own in enumerate(edges)),
     )
-
-    def edge(i: int, side: int) -> Column:
-        """Lower (side 0) or upper (1) end of the narrowest bracket that is sure to hold the rank."""
-        out = F.col("_max" if side else "_min")
-        for level, slack in reversed(list(enumerate(slacks))):
-            beyond = probs[i] + slack >= 1 if side else probs[i] - slack <= 0
-            if not beyond:
-                enough = F.col("n") * (slack - 1 / accuracy) >= 2
-                out = F.when(enough, F.col("_edges")[2 * (level * len(probs) + i) + side]).otherwise(out)
-        return out
-
-    brackets = [
-        F.struct(F.lit(i).alias("i"), (F.lit(float(p)) * (F.col("n") - 1)).alias("rank"), edge(i, 0).alias("low"), edge(i, 1).alias("high"))
-        for i, p in enumerate(probs)
-    ]
-    sketched = sketched.select(*[F.col(k).alias(f"_{k}") for k in keys], "n", F.array(*brackets).alias("_brackets"))
+    bounds = F.flatten(F.array_repeat("_range", len(probs)))
+    for i, slack in reversed(list(enumerate(slacks))):
+        bounds = F.when(F.col("n") * (slack - 1 / accuracy) >= 2, F.col(f"_edges{i}")).otherwise(bounds)
+    places = F.transform(F.array(*[F.lit(float(p)) for p in probs]), lambda p, i: F.struct(i.alias("i"), (p * (F.col("n") - 1)).alias("rank")))
+    brackets = F.transform(
+        places, lambda at: F.struct(at["i"].alias("i"), at["rank"].alias("rank"), F.col("_bounds")[2 * at["i"]].alias("low"), F.col("_bounds")[2 * at["i"] + 1].alias("high"))
+    )
+    sketched = sketched.withColumn("_bounds", bounds)
+    sketched = sketched.select(*[F.col(k).alias(f"_{k}") for k in keys], "n", brackets.alias("_brackets"))
     same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys))
     # Values outside a bracket only add to its count: those below it as NULL, those above it not at all.
     inside = (

@@ -1,8 +1,8 @@
 """Keyed merge of the ad delivery feed: the latest restatement wins.
 
-The table is kept by report date.  A micro-batch reads the current rows of
-the dates it touches, merges its own into them and writes those dates anew
-under its batch id; for each date the newest batch counts.  The result does
+The table is kept by month of report.  A micro-batch reads the current rows of
+the months it touches, merges its own into them and writes those months anew
+under its batch id; for each month the newest batch counts.  The result does
 not depend on the order of arrival or on batching, and a batch that is
 replayed writes the same rows in the same place.
 """
@@ -18,34 +18,35 @@ from kestrel.sources.tables import SCHEMAS
 
 KEYS = ["ad_id", "report_date"]
 VERSION = "loaded_at"
-_SCHEMA = f"{SCHEMAS['ad_spend']}, day date, batch_id long"
+_SCHEMA = f"{SCHEMAS['ad_spend']}, month date, batch_id long"
 
 
 def _snapshot(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
-    """The rows of each date from the newest batch, or from the newest before a given one."""
+    """The rows of each month from the newest batch, or from the newest before a given one."""
     table = spark.read.schema(_SCHEMA).parquet(root)
     if before is not None:
         table = table.where(F.col("batch_id") < before)
-    newest = table.groupBy("day").agg(F.max("batch_id").alias("newest"))
-    newest = newest.withColumnRenamed("day", "newest_day")
-    return table.join(newest, F.col("day").eqNullSafe(F.col("newest_day")) & (F.col("batch_id") == F.col("newest"))).select(*table.columns)
+    newest = table.groupBy("month").agg(F.max("batch_id").alias("newest"))
+    newest = newest.withColumnRenamed("month", "newest_month")
+    return table.join(newest, F.col("month").eqNullSafe(F.col("newest_month")) & (F.col("batch_id") == F.col("newest"))).select(*table.columns)
 
 
 def merge_batch(batch: DataFrame, root: str, batch_id: int) -> None:
     """Merge one batch of feed rows into the keyed table at ``root``."""
     spark = batch.sparkSession
-    rows = batch.withColumn("day", F.col("report_date"))
-    days = [row[0] for row in rows.select("day").distinct().collect()]
-    touched = F.col("day").isin([day for day in days if day is not None])
-    if None in days:
-        touched = touched | F.col("day").isNull()
+    rows = batch.withColumn("month", F.trunc("report_date", "month"))
+    months = [row[0] for row in rows.select("month").distinct().collect()]
+    touched = F.col("month").isin([month for month in months if month is not None])
+    if None in months:
+        touched = touched | F.col("month").isNull()
     current = _snapshot(spark, root, before=batch_id).where(touched).drop("batch_id")
     (
         latest_per_key(current.unionByName(rows), KEYS, VERSION)
+        .hint("rebalance", "month")
         .withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day", "batch_id")
+        .partitionBy("month", "batch_id")
         .parquet(root)
     )
 
@@ -53,7 +54,7 @@ def merge_batch(batch: DataFrame, root: str, batch_id: int) -> None:
 def start_ad_spend_merge(
     spark: SparkSession, source_dir: str, root: str, checkpoint_dir: str, files_per_batch: int = 1, available_now: bool = True
 ) -> StreamingQuery:
-    spark.createDataFrame([], _SCHEMA).write.mode("append").partitionBy("day", "batch_id").parquet(root)
+    spark.createDataFrame([], _SCHEMA).write.mode("append").partitionBy("month", "batch_id").parquet(root)
     stream = spark.readStream.schema(SCHEMAS["ad_spend"]).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     w = stream.writeStream.foreachBatch(lambda b, i: merge_batch(b, root, i)).option("checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")

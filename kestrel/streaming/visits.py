@@ -36,6 +36,8 @@ def read_visit_stream(spark: SparkSession, source_dir: str, files_per_batch: int
 
 def _write_batch(df: DataFrame, batch_id: int, path: str, *partitions: str) -> None:
     """Replace the partitions of this batch; those of other batches stay."""
+    if partitions:
+        df = df.hint("rebalance", *partitions)  # few files for each, and several for a large one
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")

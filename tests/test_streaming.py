@@ -45,7 +45,7 @@ def test_merge_is_the_same_in_any_order_and_after_a_replay(spark, landing):
     results = []
     for name, order in (("a", (0, 1, 2)), ("b", (2, 1, 0))):
         root = f"{landing}-{name}"
-        spark.createDataFrame([], upsert._SCHEMA).write.partitionBy("day", "batch_id").parquet(root)
+        spark.createDataFrame([], upsert._SCHEMA).write.partitionBy("month", "batch_id").parquet(root)
         for batch_id, i in enumerate(order):
             for _ in range(2):
                 upsert.merge_batch(spark.createDataFrame(batches[i], SCHEMAS["ad_spend"]), root, batch_id)
