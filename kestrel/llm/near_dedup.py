@@ -16,6 +16,8 @@ from kestrel.llm.words import hash_words, mix, portions
 
 BLOCK = 1 << 15
 """Shingles permuted at once, to stay in the processor's cache."""
+FILTER_WORDS = 1 << 18
+"""Size of the filter that holds texts back from the shuffle, in words of 64 bits."""
 TASK_SHINGLES = 3_000_000
 """Shingles of candidate documents that one task compares at once."""
 
@@ -193,6 +195,20 @@ def _cells(members: DataFrame, how: Similarity) -> DataFrame:
     return rows.join(blocks, ["cluster", "level"]).select("doc_id", "n_shingles", F.explode(pairs).alias("cell"))
 
 
+def possible_members(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """``docs`` without most rows whose id is not in ``members``, so that their texts are not shuffled.
+
+    The members' hashed ids set bits in FILTER_WORDS words of 64 bits at most;
+    that table is all that is broadcast, whatever the number of members.
+    """
+    place = F.xxhash64("doc_id")
+    word, bit = F.pmod(place, F.lit(FILTER_WORDS)), F.shiftrightunsigned(place, 58).cast("int")
+    marks = members.select(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("mark"))
+    marks = marks.groupBy("word").agg(F.bit_or("mark").alias("marks"))
+    found = docs.withColumns({"word": word, "bit": bit}).join(F.broadcast(marks), "word")
+    return found.filter(F.getbit("marks", F.col("bit")) == 1).drop("word", "bit", "marks")
+
+
 def verified_links(docs: DataFrame, cells: DataFrame, how: Similarity) -> DataFrame:
     """Links (a, b) that tie together what is connected within each cell, checked on full shingle sets."""
     total = cells.agg(F.sum("n_shingles")).first()[0] or 0
@@ -212,7 +228,8 @@ def verified_links(docs: DataFrame, cells: DataFrame, how: Similarity) -> DataFr
             b.append(ids[start:end][label[other]])
         return pa.table({"a": pa.array(np.concatenate(a)), "b": pa.array(np.concatenate(b))})
 
-    placed = docs.select(F.col("doc_id").cast("long"), "text").join(cells.select("doc_id", "cell"), "doc_id")
+    texts = possible_members(docs.select(F.col("doc_id").cast("long"), "text"), cells)
+    placed = texts.join(cells.select("doc_id", "cell"), "doc_id")
     task = F.pmod(F.xxhash64("cell"), F.lit(tasks))
     return placed.groupBy(task.alias("task")).applyInArrow(compare, "a long, b long")
 
