@@ -295,3 +295,17 @@ def visit_attribution(visits: DataFrame, current: DataFrame) -> DataFrame:
         safe_divide(F.coalesce("logged_clicks", F.lit(0)), "logged_views").alias("logged_ctr"),
         safe_divide("reported_clicks", "reported_impressions").alias("reported_ctr"),
     )
+
+
+def daily_trend(spend: DataFrame) -> DataFrame:
+    """One row per campaign and day between the first and last report of all
+    campaigns.  Days are summed first, so a window holds only a campaign's days."""
+    measures = ["impressions", "clicks", "cost"]
+    daily = spend.groupBy("campaign", F.col("report_date").alias("day")).agg(*[F.sum(c).alias(c) for c in measures])
+    span = spend.agg(F.min("report_date").alias("first"), F.max("report_date").alias("last"))
+    days = spend.select("campaign").distinct().crossJoin(F.broadcast(span)).select("campaign", F.explode(F.sequence("first", "last")).alias("day"))
+    whole = days.join(daily, ["campaign", "day"], "left").fillna(0, measures)
+    by_day = Window.partitionBy("campaign").orderBy("day")
+    week = {c: F.sum(c).over(by_day.rowsBetween(-6, 0)) for c in measures}
+    rates = whole.withColumns({"ctr_7d": safe_divide(week["clicks"], week["impressions"]), "cpc_7d": safe_divide(week["cost"], week["clicks"])})
+    return rates.withColumn("ctr_vs_week_ago", safe_divide(F.col("ctr_7d"), F.lag("ctr_7d", 7).over(by_day)))

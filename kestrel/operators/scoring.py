@@ -168,11 +168,12 @@ def with_policy(requests: DataFrame, policies: DataFrame, at: str) -> DataFrame:
     return requests.join(rules, holds, "left").drop("effective_ts", "next_ts")
 
 
-def score_logistic_requests(requests: DataFrame, model: Model, policies: DataFrame) -> DataFrame:
+def score_logistic_requests(requests: DataFrame, model: Model, policies: DataFrame, detail: bool = False) -> DataFrame:
     """Validate and score logistic requests.  ``reason`` is the first failing
     check (malformed, non_finite, wrong_version, wrong_length, too_large,
     no_policy) or NULL; valid rows get probability and label under the policy
-    in force when the request was received."""
+    in force when the request was received.  With ``detail`` the rows also
+    carry their features and threshold."""
     parsed = requests.select("request_id", "received_ts", parse_request(F.col("body")).alias("_p"))
     parsed = with_policy(parsed, policies, "received_ts")
     x, thr, ver = F.col("_p.features"), F.col("threshold"), F.col("policy_version")
@@ -202,6 +203,24 @@ def score_logistic_requests(requests: DataFrame, model: Model, policies: DataFra
         F.when(valid, (prob >= F.col("_thr")).cast("int")).alias("label"),
         F.lit(model.model_version).alias("model_version"),
         F.when(valid, F.col("_ver")).alias("policy_version"),
+        *([F.col("_x").alias("features"), F.col("_thr").alias("threshold")] if detail else []),
+    )
+
+
+def replay_rollout(requests: DataFrame, current: Model, candidate: Model, policies: DataFrame) -> DataFrame:
+    """Every valid request scored by two models: both probabilities and labels."""
+    if current.n_features != candidate.n_features:
+        raise ValueError(f"the models read {current.n_features} and {candidate.n_features} features")
+    scored = score_logistic_requests(requests, candidate, policies, detail=True).where("reason IS NULL")
+    before = sigmoid(linear_predictor(F.col("features"), current, zero_sigma_as_one=True))
+    return scored.withColumn("current_probability", before).select(
+        "request_id",
+        "received_ts",
+        "policy_version",
+        "current_probability",
+        F.col("probability").alias("candidate_probability"),
+        (F.col("current_probability") >= F.col("threshold")).cast("int").alias("current_label"),
+        F.col("label").alias("candidate_label"),
     )
 
 

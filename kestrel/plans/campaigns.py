@@ -273,3 +273,28 @@ SELECT coalesce(l.campaign, r.campaign) AS campaign,
     AS reported_ctr
 FROM l FULL JOIN r ON l.campaign IS NOT DISTINCT FROM r.campaign
 """
+
+
+def campaign_daily_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each campaign's delivery on every calendar day, with click-through rate
+    and cost per click over seven days and the change against a week before."""
+    return C.daily_trend(_current(spark, base_dir))
+
+
+CAMPAIGN_DAILY_TREND_SQL = f"""
+WITH {CURRENT_AD_SPEND_CTE},
+g AS (
+  SELECT campaign, unnest(generate_series((SELECT min(report_date) FROM cur), (SELECT max(report_date) FROM cur), INTERVAL 1 DAY))::DATE AS day
+  FROM (SELECT DISTINCT campaign FROM cur)
+),
+d AS (
+  SELECT g.campaign, day, coalesce(sum(impressions), 0)::BIGINT AS impressions, coalesce(sum(clicks), 0)::BIGINT AS clicks,
+    coalesce(sum(cost), 0)::BIGINT AS cost
+  FROM g LEFT JOIN cur ON cur.campaign = g.campaign AND report_date = day GROUP BY ALL
+),
+r AS (
+  SELECT *, sum(clicks) OVER w / nullif(sum(impressions) OVER w, 0) AS ctr_7d, sum(cost) OVER w / nullif(sum(clicks) OVER w, 0) AS cpc_7d
+  FROM d WINDOW w AS (PARTITION BY campaign ORDER BY day ROWS 6 PRECEDING)
+)
+SELECT *, ctr_7d / nullif(lag(ctr_7d, 7) OVER (PARTITION BY campaign ORDER BY day), 0) AS ctr_vs_week_ago FROM r
+"""

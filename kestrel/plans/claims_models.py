@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 import math
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ from kestrel.operators import clean as K
 from kestrel.operators import metrics as M
 from kestrel.operators import transforms as T
 from kestrel.operators.dedup import one_per_key
+from kestrel.operators.ordered import exact_quantiles
 from kestrel.operators.splits import kfold, split_random
 from kestrel.session import run_dir
 from kestrel.sources.sinks import write_table
@@ -187,8 +189,6 @@ def _fold_transforms(rows: DataFrame, k: int) -> dict[int, tuple]:
     """Capping fences and scaler of every fold's training rows.  Fences of all
     folds come from one grouped quantile pass over rows replicated to the
     folds they train."""
-    from kestrel.operators.ordered import exact_quantiles
-
     rep = rows.select(
         *FEATURES,
         F.explode(F.filter(F.sequence(F.lit(0), F.lit(k - 1)), lambda f: f != F.col("fold"))).alias("_of"),
@@ -477,3 +477,32 @@ def adaboost(spark: SparkSession, base_dir: str, rounds: int = 100) -> DataFrame
         train_x.unpersist()
         test_x.unpersist()
     return spark.createDataFrame(out, "round int, weighted_error double, alpha double, test_accuracy double")
+
+
+def claims_contamination(spark: SparkSession, base_dir: str, limit: float = 8.0) -> DataFrame:
+    """Test quality of the attorney model trained on all claims, without
+    claims of extreme loss, and on limited feature values."""
+    claims = K.drop_nulls(_claims(spark, base_dir).dropDuplicates(), FEATURES).cache()
+    is_test = F.pmod("casenum", F.lit(5)) == 0
+    train, test = claims.where(~is_test), claims.where(is_test)
+    q1, q3 = exact_quantiles(train, ["loss"], [0.25, 0.75]).select("q_0", "q_1").first()
+    usual = train.where(F.col("loss") <= q3 + 1.5 * (q3 - q1))
+    sizes, scores = {}, []
+    for variant, rows, bound in (("all", train, None), ("without", usual, None), ("clipped", train, limit)):
+        scaler = T.StandardScaler(FEATURES).fit(rows)
+
+        def prepared(df: DataFrame) -> DataFrame:
+            scaled = scaler.apply(df)
+            if bound is None:
+                return scaled
+            return scaled.withColumns({c: F.greatest(F.lit(-bound), F.least(F.lit(bound), c)) for c in FEATURES})
+
+        model = Cl.fit_logistic(prepared(rows), FEATURES, LABEL)
+        sizes[variant] = rows.count()
+        scores.append(prepared(test).select(F.lit(variant).alias("variant"), F.col(LABEL).alias("y_true"), model.probability().alias("y_score")))
+    scored = reduce(DataFrame.unionByName, scores)
+    right = ((F.col("y_score") >= 0.5).cast("int") == F.col("y_true")).cast("double")
+    quality = scored.groupBy("variant").agg(F.avg(right).alias("accuracy"))
+    quality = quality.join(M.roc_auc(scored, ["variant"]), "variant").join(M.probability_losses(scored, ["variant"]), "variant")
+    trained = spark.createDataFrame(list(sizes.items()), "variant string, n_train bigint")
+    return trained.join(quality, "variant", "left").select("variant", "n_train", "accuracy", "auc", "log_loss", "brier")

@@ -5,7 +5,7 @@ transforms and a saved two-step transform pipeline."""
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import utc_timestamp
@@ -14,6 +14,7 @@ from kestrel.operators import transforms as T
 from kestrel.operators.dedup import one_per_key, unique_visits
 from kestrel.operators.splits import split_ordered as ordered_split
 from kestrel.session import run_dir
+from kestrel.sources.sinks import write_table
 from kestrel.sources.store import load_version, save_version
 from kestrel.sources.tables import read_table
 
@@ -227,3 +228,66 @@ WITH l AS (SELECT gender AS level FROM (SELECT DISTINCT gender FROM salary_surve
            ORDER BY level OFFSET 1)
 SELECT resp_id, level, coalesce((gender = level)::INT, 0) AS indicator FROM salary_survey, l
 """
+
+
+INTAKE_FEATURES = ["time_on_site", "age", "area_income", "internet_usage"]
+INTAKE_TRANSFORM = "visit_feature_transform"
+
+
+def _intake_values() -> dict[str, Column]:
+    values = {c: F.col(c).cast("double") for c in INTAKE_FEATURES}
+    return values | {"area_income": F.log1p(values["area_income"])}
+
+
+def checked_visits(visits: DataFrame) -> DataFrame:
+    """Visits with the first reason that makes their features unusable, or NULL."""
+    values = [F.col(c).cast("double") for c in INTAKE_FEATURES]
+    missing, endless = F.lit(False), F.lit(False)
+    for value in values:
+        missing = missing | value.isNull()
+        endless = endless | F.isnan(value) | (F.abs(value) == float("inf"))
+    return visits.withColumn("reason", F.when(missing, "missing").when(endless, "not_finite").when(F.col("area_income") < 0, "negative"))
+
+
+def apply_intake(checked: DataFrame, transform: DataFrame) -> DataFrame:
+    """Feature vectors of accepted visits under a stored transform (one row per feature)."""
+    steps = {r.feature: r for r in transform.collect()}
+    scaled = [(value - F.lit(steps[c].mean)) / F.lit(steps[c].deviation) for c, value in _intake_values().items()]
+    return checked.select("visit_id", "reason", F.when(F.col("reason").isNull(), F.array(*scaled)).alias("features"))
+
+
+def visit_feature_intake(spark: SparkSession, base_dir: str, train_until: str = "2026-09-01") -> DataFrame:
+    """Model-ready features of every visit, with incomes on a log scale and all
+    features standardised over accepted visits before ``train_until``.  Saves
+    the transform as a new version and writes rejected visits to quarantine."""
+    checked = checked_visits(unique_visits(read_table(spark, base_dir, "ad_visits")))
+    checked = write_table(checked.select("visit_id", "ts", *INTAKE_FEATURES, "reason"), f"{run_dir(spark, 'visit_feature_intake')}/checked")
+    train = checked.where(F.col("reason").isNull() & (F.col("ts") < utc_timestamp(train_until)))
+    values = _intake_values()
+    fit = train.agg(*[f(v).alias(f"{c}_{f.__name__}") for c, v in values.items() for f in (F.avg, F.stddev_pop)]).first()
+    rows = []
+    for c in values:
+        mean, deviation = fit[f"{c}_avg"] or 0.0, fit[f"{c}_stddev_pop"] or 0.0
+        rows.append((c, mean, deviation if deviation >= 1e-12 else 1.0))
+    save_version(spark.createDataFrame(rows, "feature string, mean double, deviation double"), INTAKE_TRANSFORM)
+    write_table(checked.where("reason IS NOT NULL"), f"{run_dir(spark, 'visit_feature_intake')}/quarantine")
+    return apply_intake(checked, load_version(spark, INTAKE_TRANSFORM))
+
+
+VISIT_FEATURE_INTAKE_SQL = """
+WITH v AS (SELECT DISTINCT ON (visit_id) * FROM ad_visits),
+r AS (
+  SELECT *, CASE WHEN time_on_site IS NULL OR age IS NULL OR area_income IS NULL OR internet_usage IS NULL THEN 'missing'
+    WHEN NOT (isfinite(time_on_site) AND isfinite(area_income) AND isfinite(internet_usage)) THEN 'not_finite'
+    WHEN area_income < 0 THEN 'negative' END AS reason
+  FROM v
+),
+x AS (SELECT visit_id, ts, reason, CASE WHEN reason IS NULL THEN [time_on_site, age, ln(1 + area_income), internet_usage] END AS x FROM r),
+f AS (
+  SELECT avg(x[1]) AS m1, avg(x[2]) AS m2, avg(x[3]) AS m3, avg(x[4]) AS m4,
+    stddev_pop(x[1]) AS s1, stddev_pop(x[2]) AS s2, stddev_pop(x[3]) AS s3, stddev_pop(x[4]) AS s4
+  FROM x WHERE reason IS NULL AND ts < TIMESTAMPTZ '2026-09-01 00:00:00+00'
+)
+SELECT visit_id, reason, CASE WHEN reason IS NULL THEN [(x[1] - m1) / s1, (x[2] - m2) / s2, (x[3] - m3) / s3, (x[4] - m4) / s4] END AS features
+FROM x, f
+"""

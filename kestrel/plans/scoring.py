@@ -100,3 +100,25 @@ def scoring_monitor_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily volume, reject mix, mean probability and positive share of
     logistic scoring."""
     return S.daily_monitor(logistic_scores(spark, base_dir))
+
+
+def model_rollout_replay(spark: SparkSession, base_dir: str, current: str = "1.0", candidate: str = LOGISTIC_MODEL_VERSION) -> DataFrame:
+    """Past requests scored by the current and a candidate model: decisions
+    that a rollout would flip, per threshold policy.  The flipped requests are
+    written as a table; a model that fails its audit is refused."""
+    artifacts = read_table(spark, base_dir, "model_artifacts")
+    models = [S.load_model(artifacts, "logistic", version) for version in (current, candidate)]
+    replay = S.replay_rollout(_requests(spark, base_dir, "logistic"), *models, read_table(spark, base_dir, "threshold_policies"))
+    out = run_dir(spark, "model_rollout_replay")
+    replay = write_table(replay, f"{out}/replay")
+    replay.where("current_label <> candidate_label").write.parquet(f"{out}/flipped")
+    gap = F.col("candidate_probability") - F.col("current_probability")
+    return replay.groupBy("policy_version").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("current_label") == 1).alias("positive_current"),
+        F.count_if(F.col("candidate_label") == 1).alias("positive_candidate"),
+        F.count_if(F.col("candidate_label") > F.col("current_label")).alias("turned_positive"),
+        F.count_if(F.col("candidate_label") < F.col("current_label")).alias("turned_negative"),
+        F.avg(gap).alias("mean_gap"),
+        F.max(F.abs(gap)).alias("max_gap"),
+    )
