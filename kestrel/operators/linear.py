@@ -65,6 +65,47 @@ def moments(df: DataFrame, cols: Sequence[str], weight: Column | None = None) ->
     return Moments(cols, int(round(n)), mean, cross)
 
 
+@dataclass
+class Sums:
+    """Count, sums and cross products of columns, all taken from a fixed
+    centre, so that the sums of several groups of rows add up."""
+
+    cols: list[str]
+    centre: np.ndarray
+    n: float
+    total: np.ndarray
+    cross: np.ndarray
+
+    def __add__(self, other: Sums) -> Sums:
+        return Sums(self.cols, self.centre, self.n + other.n, self.total + other.total, self.cross + other.cross)
+
+    def moments(self) -> Moments:
+        cross = self.cross - np.outer(self.total, self.total) / self.n
+        return Moments(self.cols, int(self.n), self.centre + self.total / self.n, cross)
+
+    def squared_error(self, fit: LinearFit, label: str) -> float:
+        """Sum of squared errors of a model on the rows behind the sums."""
+        v = np.array([1.0 if c == label else 0.0 for c in self.cols])
+        v[[self.cols.index(f) for f in fit.features]] -= fit.coef
+        shift = v @ self.centre - fit.intercept
+        return float(v @ self.cross @ v + 2 * shift * (v @ self.total) + self.n * shift * shift)
+
+
+def group_sums(df: DataFrame, cols: Sequence[str], group: str) -> dict[int, Sums]:
+    """Sums of ``cols`` per value of ``group`` in two aggregates, whatever the number of groups."""
+    cols = list(cols)
+    centre = np.array(df.agg(*[F.avg(c) for c in cols]).first(), dtype=float)
+    x = [F.col(c).cast("double") - F.lit(float(m)) for c, m in zip(cols, centre)]
+    upper = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    out = {}
+    for key, n, *sums in df.groupBy(group).agg(F.count(F.lit(1)), *[F.sum(c) for c in x], *[F.sum(x[i] * x[j]) for i, j in upper]).collect():
+        cross = np.zeros((len(cols), len(cols)))
+        for (i, j), value in zip(upper, sums[len(cols) :]):
+            cross[i, j] = cross[j, i] = value
+        out[key] = Sums(cols, centre, float(n), np.array(sums[: len(cols)]), cross)
+    return out
+
+
 def uncentred_gram(df: DataFrame, cols: Sequence[str]) -> np.ndarray:
     """sum of x x' over rows (no intercept column), one aggregate."""
     cols = list(cols)
@@ -174,6 +215,30 @@ def elastic_net(
     return LinearFit(list(features), w, float(ybar))
 
 
+def elastic_net_grid(
+    m: Moments, features: Sequence[str], label: str, alpha: np.ndarray, l1_ratio: np.ndarray, tol: float = 1e-10, max_iter: int = 100_000
+) -> list[LinearFit]:
+    """Elastic nets for many penalties at once, with features and label
+    standardised; the fits are given in raw units."""
+    szz, szy, syy, ybar = standardised_problem(m, features, label)
+    mean, deviation = standardised(m, features)
+    spread = np.sqrt(syy / m.n) or 1.0
+    gram, target = szz / m.n, szy / m.n / spread
+    l1, l2 = alpha * l1_ratio, alpha * (1 - l1_ratio)
+    w = np.zeros((len(alpha), len(features)))
+    for _ in range(max_iter):
+        before = w.copy()
+        for j in range(len(features)):
+            rho = target[j] - w @ gram[j] + gram[j, j] * w[:, j]
+            w[:, j] = np.sign(rho) * np.maximum(np.abs(rho) - l1, 0) / (gram[j, j] + l2)
+        if np.abs(w - before).max(initial=0) < tol:
+            break
+    else:
+        raise RuntimeError(f"elastic net did not converge in {max_iter} rounds")
+    raw = w * spread / deviation
+    return [LinearFit(list(features), c, float(ybar - c @ mean)) for c in raw]
+
+
 def elastic_net_objective(m: Moments, features, label, fit: LinearFit, alpha: float, l1_ratio: float) -> float:
     szz, szy, syy, _ = standardised_problem(m, features, label)
     w = fit.coef

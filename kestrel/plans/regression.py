@@ -180,3 +180,34 @@ def house_price_regression(spark: SparkSession, base_dir: str, seed: int = 42) -
     return spark.createDataFrame(
         rows, "feature string, coef double, vif double, f_stat double, test_r2 double, test_rmse double"
     )
+
+
+def house_price_penalty(spark: SparkSession, base_dir: str, folds: int = 5, alphas: int = 100) -> DataFrame:
+    """Ridge and elastic net penalties chosen by cross-validation, with the
+    chosen models' R2 on held-out houses.  Every fit and every error comes from
+    one table of sums per fold, so more penalties cost no further scans."""
+    houses = L.complete_rows(_houses(spark, base_dir), [*FEATURES, LABEL])
+    fold = F.when(F.pmod("sale_id", F.lit(5)) != 0, F.pmod(F.floor(F.col("sale_id") / 5), F.lit(folds)))
+    sums = L.group_sums(houses.withColumn("fold", F.coalesce(fold, F.lit(-1)).cast("int")), [*FEATURES, LABEL], "fold")
+    test = sums.pop(-1)
+    whole = sum(list(sums.values())[1:], next(iter(sums.values())))
+    training = {k: sum(others[1:], others[0]).moments() for k in sums if (others := [s for i, s in sums.items() if i != k])}
+
+    def ridges(m: L.Moments, grid: np.ndarray) -> list[L.LinearFit]:
+        return [L.ridge_from_moments(m, FEATURES, LABEL, a) for a in grid]
+
+    def chosen(model: str, l1_ratio: float | None, grid: np.ndarray, fit) -> tuple:
+        errors = np.mean([[sums[k].squared_error(f, LABEL) / sums[k].n for f in fit(m, grid)] for k, m in training.items()], axis=0)
+        best = int(np.argmin(errors))
+        final = fit(whole.moments(), grid[best : best + 1])[0]
+        spread = test.moments().cross[-1, -1]
+        return model, l1_ratio, float(grid[best]), float(errors[best]), float(1 - test.squared_error(final, LABEL) / spread)
+
+    rows = [chosen("ridge", None, np.array([0.1, 1.0, 2.0, 4.0, 5.0, 10.0]), ridges)]
+    _, szy, syy, _ = L.standardised_problem(whole.moments(), FEATURES, LABEL)
+    for l1_ratio in (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7):
+        top = np.abs(szy).max() / np.sqrt(whole.n * syy) / l1_ratio
+        grid = np.geomspace(top, top / 1000, alphas)
+        rows.append(chosen("elastic_net", l1_ratio, grid, lambda m, a: L.elastic_net_grid(m, FEATURES, LABEL, a, np.full(len(a), l1_ratio))))
+    best = min(rows, key=lambda r: r[3])
+    return spark.createDataFrame([(*r, r is best) for r in rows], "model string, l1_ratio double, alpha double, cv_mse double, test_r2 double, is_best boolean")
