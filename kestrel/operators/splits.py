@@ -90,3 +90,26 @@ def kfold(df: DataFrame, id_col: str, k: int = 5, seed: int = 42, stratify: str
     by = [stratify] if stratify else []
     pos = hash_positions(df, id_col, seed, by=by)
     return pos.withColumn("fold", F.pmod(F.col("position") - 1, F.lit(k)).cast("int")).drop("position")
+
+
+def shuffle_splits(
+    df: DataFrame, id_col: str, repeats: int = 10, test_fraction: float = 0.2, seed: int = 42, stratify: str | None = None
+) -> DataFrame:
+    """(id, repeat, is_test): a new random test set of ceil(fraction * n) rows
+    per repeat.  With ``stratify`` each class gives its share of them, to
+    within one row."""
+    by = [stratify] if stratify else []
+    sizes = [tuple(r) for r in df.groupBy(*by).count().collect()]
+    n = sum(size for *_, size in sizes)
+    tested = math.ceil(round(test_fraction * n, 6))
+    shares = [(*group, tested * size // n, tested * size % n) for *group, size in sizes]
+    left = tested - sum(whole for *_, whole, _ in shares)
+    shares.sort(key=lambda r: (-r[-1], str(r[:-2])))
+    quotas = [(*group, whole + (i < left)) for i, (*group, whole, _) in enumerate(shares)]
+    columns = ", ".join([*(f"{c} {df.schema[c].dataType.simpleString()}" for c in by), "quota bigint"])
+    rows = df.select(id_col, *by, F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("repeat"))
+    drawn = rows.withColumn("_h", F.xxhash64(F.lit(seed), "repeat", id_col))
+    placed = row_positions(drawn, [F.col("_h"), F.col(id_col)], group_cols=["repeat", *by], name="position")
+    quota = F.broadcast(df.sparkSession.createDataFrame(quotas, columns))
+    placed = placed.join(quota, by) if by else placed.crossJoin(quota)
+    return placed.select(id_col, "repeat", (F.col("position") <= F.col("quota")).alias("is_test"))

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 import numpy as np
@@ -19,7 +20,7 @@ from kestrel.operators import metrics as M
 from kestrel.operators import transforms as T
 from kestrel.operators.dedup import one_per_key
 from kestrel.operators.ordered import exact_quantiles
-from kestrel.operators.splits import kfold, split_random
+from kestrel.operators.splits import kfold, shuffle_splits, split_random
 from kestrel.session import run_dir
 from kestrel.sources.sinks import write_table
 from kestrel.sources.store import latest_version, load_version, save_version
@@ -506,3 +507,38 @@ def claims_contamination(spark: SparkSession, base_dir: str, limit: float = 8.0)
     quality = quality.join(M.roc_auc(scored, ["variant"]), "variant").join(M.probability_losses(scored, ["variant"]), "variant")
     trained = spark.createDataFrame(list(sizes.items()), "variant string, n_train bigint")
     return trained.join(quality, "variant", "left").select("variant", "n_train", "accuracy", "auc", "log_loss", "brier")
+
+
+def repeated_holdout(spark: SparkSession, base_dir: str, repeats: int = 10, seed: int = 50) -> DataFrame:
+    """Training and test accuracy of the attorney model over random hold-out
+    splits, plain and stratified, each with its own preparation.  The splits
+    are saved as the next version of ``claims_holdouts``."""
+    claims = one_per_key(_claims(spark, base_dir), ["casenum"]).cache()
+    schemes = {"shuffle": None, "stratified_shuffle": LABEL}
+    drawn = [
+        shuffle_splits(claims, "casenum", repeats, seed=seed, stratify=by).withColumn("scheme", F.lit(scheme)) for scheme, by in schemes.items()
+    ]
+    save_version(reduce(DataFrame.unionByName, drawn), "claims_holdouts")
+    splits = load_version(spark, "claims_holdouts")
+
+    def judged(case: tuple[str, int]) -> tuple:
+        scheme, repeat = case
+        own = splits.where((F.col("scheme") == scheme) & (F.col("repeat") == repeat)).select("casenum", "is_test")
+        rows = claims.join(own, "casenum")
+        fills = fit_imputer(rows.where("NOT is_test"))
+        rows = impute(rows, fills)
+        caps, scaler, model = _scaled_model(rows.where("NOT is_test"))
+        right = ((model.probability() >= 0.5).cast("int") == F.col(LABEL)).cast("double")
+        test = F.col("is_test")
+        found = _transform(rows, caps, scaler).agg(
+            F.count_if(~test), F.count_if(test), F.count_if(test & (F.col(LABEL) == 1)), F.avg(F.when(~test, right)), F.avg(F.when(test, right))
+        )
+        return scheme, repeat, *found.first()
+
+    # repeats are small independent jobs, so a few run side by side
+    with ThreadPoolExecutor(4) as pool:
+        results = list(pool.map(judged, [(scheme, repeat) for scheme in schemes for repeat in range(repeats)]))
+    claims.unpersist()
+    return spark.createDataFrame(
+        results, "scheme string, repeat int, n_train bigint, n_test bigint, test_positives bigint, train_accuracy double, test_accuracy double"
+    )

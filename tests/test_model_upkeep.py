@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from kestrel.plans import claims_models, click_models, features, scoring
+from kestrel.sources.store import load_version
 from tests.oracle import assert_same, duck
 
 
@@ -70,3 +71,16 @@ def test_contamination_variants(spark, sf001):
         assert got.log_loss[variant] == pytest.approx(-np.log(np.where(test.attorney == 1, p, 1 - p)).mean(), rel=1e-6)
         assert got.brier[variant] == pytest.approx(((p - test.attorney) ** 2).mean(), rel=1e-6)
         assert got.accuracy[variant] == pytest.approx(((p >= 0.5) == test.attorney).mean())
+
+
+def test_repeated_holdout(spark, sf001):
+    got = claims_models.repeated_holdout(spark, sf001, repeats=3).toPandas()
+    claims = duck(sf001, "SELECT DISTINCT ON (casenum) * FROM claims")
+    share = claims.attorney.mean()
+    assert len(got) == 6 and (got.n_test == -(-len(claims) // 5)).all() and (got.n_train + got.n_test == len(claims)).all()
+    stratified = got[got.scheme == "stratified_shuffle"]
+    assert ((stratified.test_positives - stratified.n_test * share).abs() <= 1).all()
+    assert (got.groupby("scheme").test_accuracy.mean() >= max(share, 1 - share) - 0.05).all()
+    splits = load_version(spark, "claims_holdouts").where("is_test").toPandas()
+    tested = splits.groupby(["scheme", "repeat"]).casenum.apply(frozenset)
+    assert tested.map(len).eq(got.n_test[0]).all() and tested.nunique() == 6
