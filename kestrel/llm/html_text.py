@@ -10,6 +10,7 @@ of a batch pass their messages at once, level by level.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -24,13 +25,19 @@ from kestrel.llm.labelled_pages import labelled_pages
 from kestrel.llm.tables import read
 from kestrel.llm.words import portions
 
-SKIPPED = "script style noscript template textarea select button iframe object svg math title canvas audio video"
-"""Elements whose inside is never text of the page."""
+RAW = frozenset("script style title textarea".split())
+"""Elements that hold characters instead of tags, and are never text of the page; without an end tag they take the rest of it."""
+HIDDEN = frozenset("noscript template select button iframe object svg canvas audio video".split())
+"""Elements that may hold other elements, and whose inside is never text of the page."""
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark meta link base q rp rt ruby "
-    "s samp small span strike strong sub sup time tt u var wbr input source track embed param area col".split()
+    "s samp small span strike strong sub sup time tt u var wbr input source track embed param area col "
+    "math semantics maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms "
+    "mspace msqrt mstyle msub msubsup msup mtext munder munderover none".split()
 )
-"""Elements that do not begin a new block; br and hr are handled apart."""
+"""Elements that do not begin a new block."""
+SPACES = frozenset("br hr mtable mtr mlabeledtr mtd annotation annotation-xml".split())
+"""Elements that only part words."""
 CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
     "option": {"option"}, "body": {"head"},
@@ -39,10 +46,10 @@ CLOSES = {
 SCOPES = frozenset("ul ol dl table article section div main aside nav header footer form body html".split())
 """Elements that an implied end tag does not reach beyond."""
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({'|'.join(SKIPPED.split())})\b(?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)>|<[!?/][^>]*>",
-    re.DOTALL | re.IGNORECASE,
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)>|<[!?/][^>]*>",
+    re.DOTALL,
 )
+RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.IGNORECASE) for tag in RAW}
 NAMES = re.compile(r"""\b(?:class|id|role|aria-label|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 PARTS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 SIGNS = 1 << 12
@@ -73,13 +80,74 @@ class Tree:
         return len(self.parents) - 1
 
 
+@dataclass
+class Tag:
+    """A tag of a page, or with an empty name something else that is not text, from ``start`` to ``end``."""
+
+    start: int
+    end: int
+    name: str = ""
+    closing: bool = False
+    attributes: str = ""
+    partner: int | None = None
+    """For the start of a hidden element, the number of its end tag."""
+
+
+def ends_itself(attributes: str) -> bool:
+    """Whether a tag ends with a slash that is not part of a value without quotes."""
+    return attributes.endswith("/") and "=" not in re.split(r"[\s\"']", attributes)[-1]
+
+
+def read_tags(html: str) -> list[Tag]:
+    """The tags of a page in order; raw elements are one piece, and hidden elements know their ends.
+
+    A hidden element without an end tag of its own ends with the element around
+    it, so it has no partner, whatever end tags of its name follow.
+    """
+    tags: list[Tag] = []
+    stack: list[Tag] = []
+    opened: Counter[str] = Counter()
+
+    def pop() -> Tag:
+        last = stack.pop()
+        opened[last.name] -= 1
+        return last
+
+    at = 0
+    while token := TOKEN.search(html, at):
+        at = token.end()
+        name, attributes = (token[2] or "").lower(), token[3] or ""
+        tag = Tag(token.start(), at, name, bool(token[1]), attributes)
+        if name in RAW | HIDDEN and attributes and attributes[0] not in " \t\n\r\f/":
+            tag.name = name = f"{name}-"
+        if name in RAW and not tag.closing:
+            if not (opened["svg"] and ends_itself(attributes)):
+                end = RAW_ENDS[name].search(html, at)
+                tag.end = at = end.end() if end else len(html)
+            tag.name = ""
+        elif tag.closing:
+            if opened[name]:
+                while (last := pop()).name != name:
+                    pass
+                last.partner = len(tags)
+        elif name == "svg" and ends_itself(attributes):
+            tag.name = ""
+        elif name and name not in INLINE and name not in SPACES:
+            if stack and stack[-1].name == "p" and name not in HIDDEN:
+                pop()
+            stack.append(tag)
+            opened[name] += 1
+        tags.append(tag)
+    return tags
+
+
 def parse(html: str, tree: Tree) -> list[tuple[int, str]]:
     """Add a page's elements to ``tree``; returns its blocks of text, each with its element."""
     root = tree.add(-1, "html", "")
     stack, names = [root], ["html"]
     blocks: list[tuple[int, str]] = []
     text: list[str] = []
-    in_link = False
+    in_link = muted = False
 
     def flush() -> None:
         if text:
@@ -91,7 +159,7 @@ def parse(html: str, tree: Tree) -> list[tuple[int, str]]:
                 blocks.append((owner, block))
 
     def read_text(part: str) -> None:
-        if part:
+        if part and not muted:
             text.append(part)
             if in_link:
                 tree.linked[stack[-1]] += len(part)
@@ -101,20 +169,31 @@ def parse(html: str, tree: Tree) -> list[tuple[int, str]]:
         del stack[upto:], names[upto:]
 
     at = 0
-    for token in TOKEN.finditer(html):
-        read_text(html[at : token.start()])
-        at = token.end()
-        tag = token[3].lower() if token[3] else ""
+    tags = read_tags(html)
+    for found in tags:
+        if found.start < at:
+            continue
+        read_text(html[at : found.start])
+        at, tag = found.end, found.name
         if not tag or tag == "html":
             continue
-        if tag in INLINE:
+        if tag in HIDDEN and not found.closing:
+            if found.partner is not None:
+                at = tags[found.partner].end
+            elif not ends_itself(found.attributes):
+                muted = True  # up to the next block, since nothing says where it ends
+            continue
+        if tag in INLINE or "-" in tag and names[-1] == "p" and not found.closing:
             if tag == "a":
-                in_link = not token[2]
+                in_link = not found.closing
+            continue
+        if muted and tag in ("option", "optgroup"):
             continue
-        if tag in ("br", "hr"):
+        muted = False
+        if tag in SPACES:
             text.append(" ")
             continue
-        if token[2]:
+        if found.closing:
             if tag in names[1:]:
                 close(len(names) - 1 - names[::-1].index(tag))
                 in_link = False
@@ -131,7 +210,7 @@ def parse(html: str, tree: Tree) -> list[tuple[int, str]]:
                     close(i)
                 elif names[i] in SCOPES:
                     break
-        stack.append(tree.add(stack[-1], tag, token[4]))
+        stack.append(tree.add(stack[-1], tag, found.attributes))
         names.append(tag)
     read_text(html[at:])
     flush()

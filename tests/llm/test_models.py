@@ -4,9 +4,10 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from kestrel.llm import toxicity
-from kestrel.llm.html_text import main_texts, parse, train_pages
+from kestrel.llm.html_text import Tree, main_texts, parse, train_pages
 from kestrel.llm.labelled_pages import labelled_pages
 from kestrel.llm.url_filter import judge_urls
 
@@ -40,10 +41,27 @@ def test_main_text_of_a_page():
     assert main_texts(model, [page, ""]) == [f"A & B\n\nOne two three {SENTENCE.strip()}\n\nFour.", ""]
 
 
-def test_broken_markup_is_read_in_linear_time():
-    from kestrel.llm.html_text import Tree
+@pytest.mark.parametrize(
+    ("markup", "text"),
+    [
+        ("<p>One <svg-icon name='x'></svg-icon>two.</p><p>Three.</p>", ["One two.", "Three."]),
+        ("<video-player></video-player><button-group></button-group><p>One.</p>", ["One."]),
+        ("<p>One <svg width='1'/>two.</p><p>Three.</p>", ["One two.", "Three."]),
+        ("<p>One <svg><title/><style/><path d=''/></svg>two.</p>", ["One two."]),
+        ("<p>One. <button>Share</p><p>Two.</p><p><button>Send</button>Three.</p>", ["One.", "Two.", "Three."]),
+        ("<p>One.</p><div><select><option>A<option>B</div><p>Two.</p>", ["One.", "Two."]),
+        ("<p>One.</p><object data=x><param name=y><p>Two.</p>", ["One.", "Two."]),
+        ("<p>One.</p><object>no <object>no</object> no</object><p>Two.</p>", ["One.", "Two."]),
+        ("<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p>", ["So x=2 holds."]),
+        ("<p>One.</p><script>'<p>no</p>'</script ><p>Two.</p><style>p {} <p>no</p>", ["One.", "Two."]),
+    ],
+)
+def test_only_hidden_elements_are_left_out(markup, text):
+    assert [block for _, block in parse(markup, Tree())] == text
+
 
-    for part in ("<", "<a '", "<!-- ", "<script>", '<p "', "</x"):
+def test_broken_markup_is_read_in_linear_time():
+    for part in ("<", "<a '", "<!-- ", "<script>", '<p "', "</x", "<button>", "<svg>", "<svg><script/>", "<p><object>"):
         parse(part * 20_000, Tree())
 
 
