@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -18,10 +17,8 @@ from kestrel.llm.words import hash_words, mix, portions
 
 ITEMS_PER_PASS = 20_000
 """Items whose keys are sent to the workers at once; more items take more passes over the documents."""
-STEPS = 12
-"""Longest random walk; it reads about half as many words."""
-SAMPLED = 8
-"""Places of the walk's output that make up a key."""
+LONGEST_RUN = 8
+"""Most words of a run that is looked up; longer ones would only save a few comparisons."""
 FILTER_BITS = 20
 
 
@@ -48,90 +45,68 @@ def edit_distance(item: list[int], words: list[int]) -> int:
 
 
 @dataclass
-class ItemClass:
-    """Items of similar length and the keys of their windows, one table per repeat."""
+class RunTable:
+    """Keys of all runs of one length in the items that are looked up by runs of that length."""
 
-    stride: int
-    steps: int
-    keys: list[np.ndarray]
-    owners: list[np.ndarray]
+    keys: np.ndarray
+    owners: np.ndarray
     """Item and offset in the item of each key."""
-    filters: list[np.ndarray]
+    present: np.ndarray
+    """Which first bits the keys have."""
 
 
-def walk_keys(words: np.ndarray, starts: np.ndarray, steps: int, repeat: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the windows at ``starts``, and where their walks end.
+def unedited_run(size: int, edits: int) -> int:
+    """Words in a row that stay as they are somewhere in ``size`` words, wherever the edits fall.
 
-    A walk puts out the word it stands on at every step and goes on to the
-    next one or stays, as random bits of that word say.  Two word sequences
-    that differ by few edits soon walk in step again, so their outputs differ
-    in few places.  The key combines some of the places, chosen per repeat.
+    So many edits leave at least ``size - edits`` words, in at most
+    ``edits + 1`` runs.
     """
-    symbols = np.concatenate([mix(words + np.uint64(repeat * 0x9E3779B97F4A7C15 & (1 << 64) - 1)), np.zeros(steps, np.uint64)])
-    sampled = set(np.random.default_rng(repeat).permutation(steps)[:SAMPLED].tolist())
-    at = starts.copy()
-    keys = np.zeros(len(starts), np.uint64)
-    for step in range(steps):
-        symbol = symbols[at]
-        if step in sampled:
-            keys = (keys ^ symbol) * np.uint64(0xD6E8FEB86659FD93)
-        at += (symbol >> np.uint64(step + 8) & np.uint64(1)).astype(np.int64)
-    return mix(keys), at
+    return max(1, min(LONGEST_RUN, -(-(size - edits) // (edits + 1))))
 
 
-def repeats_for(recall: float, edits: float) -> int:
-    """Repeats after which a window with this share of edited words has shared a key with its item."""
-    hit = (1 - edits) ** (STEPS / 2)
-    return max(1, math.ceil(math.log(1 - recall) / math.log(1 - min(hit, 0.999))))
+def run_keys(words: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each length up to ``longest``, the keys of the runs that start at each word."""
+    keys = np.zeros(len(words), np.uint64)
+    for length in range(1, min(longest, len(words)) + 1):
+        keys = (keys[: len(words) - length + 1] ^ words[length - 1 :]) * np.uint64(0xD6E8FEB86659FD93)
+        yield length, mix(keys)
 
 
 class ItemIndex:
-    """Keys of all windows of a set of items, by classes of item length."""
+    """Runs of words of a set of items, one of which is in every text that has the item with few enough edits."""
 
-    def __init__(self, ids: list[int], texts: pa.Array, edits: float, recall: float) -> None:
+    def __init__(self, ids: list[int], texts: pa.Array, edits: float) -> None:
         found = hash_words(texts)
         self.ids, self.edits = ids, edits
-        self.words = [found.hashes[a:b] for a, b in zip(found.bounds[:-1], found.bounds[1:], strict=True)]
-        self.lists = [words.tolist() for words in self.words]
-        self.repeats = repeats_for(recall, edits)
-        lengths = np.array([len(words) for words in self.words], np.int64)
-        self.classes = []
-        for size in range(int(lengths.max(initial=0)).bit_length()):
-            members = np.flatnonzero((lengths >> size) == 1)
-            if len(members):
-                self.classes.append(self._class(members, int(lengths[members].min())))
-
-    def _class(self, members: np.ndarray, shortest: int) -> ItemClass:
-        stride = max(1, shortest // 4)
-        steps = min(STEPS, shortest - stride + 1)
-        out = ItemClass(stride, steps, [], [], [])
-        for repeat in range(self.repeats):
-            keys, owners = [], []
-            for i in members:
-                starts = np.arange(len(self.words[i]) - steps + 1)
-                keys.append(walk_keys(self.words[i], starts, steps, repeat)[0])
-                owners.append(np.stack([np.full(len(starts), i), starts], axis=1))
-            joined, order = np.concatenate(keys), np.argsort(np.concatenate(keys), kind="stable")
-            present = np.zeros(1 << FILTER_BITS, bool)
-            present[joined >> np.uint64(64 - FILTER_BITS)] = True
-            out.keys.append(joined[order])
-            out.owners.append(np.concatenate(owners)[order])
-            out.filters.append(present)
-        return out
+        self.lists = [found.hashes[a:b].tolist() for a, b in zip(found.bounds[:-1], found.bounds[1:], strict=True)]
+        runs: dict[int, list[tuple[int, np.ndarray]]] = {}
+        for i, (a, b) in enumerate(zip(found.bounds[:-1], found.bounds[1:], strict=True)):
+            if b > a:
+                length = unedited_run(int(b - a), int(edits * int(b - a)))
+                runs.setdefault(length, []).append((i, dict(run_keys(found.hashes[a:b], length))[length]))
+        self.tables = {length: self._table(own) for length, own in runs.items()}
+
+    def _table(self, runs: list[tuple[int, np.ndarray]]) -> RunTable:
+        keys = np.concatenate([own for _, own in runs])
+        owners = np.concatenate([np.stack([np.full(len(own), i), np.arange(len(own))], axis=1) for i, own in runs])
+        order = np.argsort(keys, kind="stable")
+        present = np.zeros(1 << FILTER_BITS, bool)
+        present[keys >> np.uint64(64 - FILTER_BITS)] = True
+        return RunTable(keys[order], owners[order], present)
 
     def candidates(self, words: np.ndarray) -> np.ndarray:
-        """Rows (item, word where the item would begin) of all windows that share a key with an item."""
+        """Rows (item, word where the item would begin) of all runs that an item has too."""
         found = [np.zeros((0, 2), np.int64)]
-        for group in self.classes:
-            starts = np.arange(0, len(words), group.stride)
-            for repeat in range(self.repeats):
-                keys, _ = walk_keys(words, starts, group.steps, repeat)
-                maybe = np.flatnonzero(group.filters[repeat][keys >> np.uint64(64 - FILTER_BITS)])
-                low = np.searchsorted(group.keys[repeat], keys[maybe])
-                count = np.searchsorted(group.keys[repeat], keys[maybe], side="right") - low
-                row = np.repeat(np.arange(len(maybe)), count)
-                owner = group.owners[repeat][low[row] + np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)]
-                found.append(np.stack([owner[:, 0], starts[maybe[row]] - owner[:, 1]], axis=1))
+        for length, keys in run_keys(words, max(self.tables, default=0)):
+            if length not in self.tables:
+                continue
+            table = self.tables[length]
+            maybe = np.flatnonzero(table.present[keys >> np.uint64(64 - FILTER_BITS)])
+            low = np.searchsorted(table.keys, keys[maybe])
+            count = np.searchsorted(table.keys, keys[maybe], side="right") - low
+            row = np.repeat(np.arange(len(maybe)), count)
+            owner = table.owners[low[row] + np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)]
+            found.append(np.stack([owner[:, 0], maybe[row] - owner[:, 1]], axis=1))
         return np.unique(np.concatenate(found), axis=0)
 
     def matches(self, texts: pa.Array) -> Iterator[tuple[int, int, int]]:
@@ -155,14 +130,14 @@ class ItemIndex:
             yield text, item, distance
 
 
-def _indexes(benchmark: DataFrame, edits: float, recall: float) -> Iterator[Broadcast[ItemIndex]]:
+def _indexes(benchmark: DataFrame, edits: float) -> Iterator[Broadcast[ItemIndex]]:
     """The items' index, in as many parts as keep each below ITEMS_PER_PASS items or near it."""
     items = benchmark.select(F.col("item_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     passes = max(1, -(-items.count() // ITEMS_PER_PASS))
     for i in range(passes):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i).toArrow()
         texts = rows["text"].combine_chunks() if len(rows) else pa.array([], pa.string())
-        yield benchmark.sparkSession.sparkContext.broadcast(ItemIndex(rows["item_id"].to_pylist(), texts, edits, recall))
+        yield benchmark.sparkSession.sparkContext.broadcast(ItemIndex(rows["item_id"].to_pylist(), texts, edits))
 
 
 def _matches(docs: DataFrame, index: Broadcast[ItemIndex]) -> DataFrame:
@@ -178,14 +153,13 @@ def _matches(docs: DataFrame, index: Broadcast[ItemIndex]) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(work, "doc_id long, item_id long, edits long, item_words long")
 
 
-def contaminations(docs: DataFrame, benchmark: DataFrame, edits: float = 0.15, recall: float = 0.95) -> DataFrame:
+def contaminations(docs: DataFrame, benchmark: DataFrame, edits: float = 0.15) -> DataFrame:
     """Which documents contain which benchmark items.
 
     An item is found where its words, with A-Z lower-cased, occur in a row with
     at most ``edits`` times their number of words inserted, dropped or
-    replaced.  Unchanged items are always found; edited ones with the chance
-    ``recall`` or more.  Windows are as long as the items of their class and
-    start at every few words; the items have a key for every shift between.
+    replaced.  Every such item is found: so few edits always leave some run of
+    its words as it was, and all runs of a document are looked up.
 
     Only items travel to the workers, at most ITEMS_PER_PASS at once.  Empty
     items and texts match nothing.  Rows with repeated ids are searched one by
@@ -193,10 +167,10 @@ def contaminations(docs: DataFrame, benchmark: DataFrame, edits: float = 0.15, r
 
     Returns doc_id, item_id, edits and item_words for each match.
     """
-    return reduce(DataFrame.unionByName, (_matches(docs, index) for index in _indexes(benchmark, edits, recall)))
+    return reduce(DataFrame.unionByName, (_matches(docs, index) for index in _indexes(benchmark, edits)))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, edits: float = 0.15, recall: float = 0.95) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, edits: float = 0.15) -> DataFrame:
     """``docs`` without the rows that contain an item of ``benchmark``, in all their columns."""
 
     def clean(texts: pa.Array, index: Broadcast[ItemIndex]) -> np.ndarray:
@@ -204,7 +178,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, edits: float = 0.15
         keep[[text for text, _, _ in index.value.matches(texts)]] = False
         return keep
 
-    for index in _indexes(benchmark, edits, recall):
+    for index in _indexes(benchmark, edits):
         docs = keep_rows(docs, partial(clean, index=index))
     return docs
 

@@ -162,7 +162,7 @@ def test_edited_items_are_found():
     rng = random.Random(2)
     vocabulary = [f"w{i}" for i in range(500)]
     items = [[rng.choice(vocabulary) for _ in range(rng.randrange(15, 60))] for _ in range(100)]
-    index = ItemIndex(list(range(100)), pa.array([" ".join(item) for item in items]), 0.15, 0.95)
+    index = ItemIndex(list(range(100)), pa.array([" ".join(item) for item in items]), 0.15)
     found = {True: 0, False: 0}
     for edited in found:
         for i, item in enumerate(items):
@@ -175,4 +175,20 @@ def test_edited_items_are_found():
             matches = [item for _, item, _ in index.matches(pa.array([text]))]
             assert set(matches) <= {i}
             found[edited] += len(matches)
-    assert found[False] == 100 and found[True] >= 90
+    assert found[False] == 100 and found[True] == 100
+
+
+@pytest.mark.parametrize("size", [1, 6, 7, 8, 13, 14, 15, 17, 20, 27, 40, 100])
+def test_items_with_all_allowed_edits_are_found(size):
+    rng = random.Random(size)
+    vocabulary = [f"w{i}" for i in range(500)]
+    for _ in range(100):
+        item = [rng.choice(vocabulary) for _ in range(size)]
+        copy = [[word] for word in item]
+        for place in rng.sample(range(size), int(0.15 * size)):
+            copy[place] = rng.choice([["changed"], [], [item[place], "added"]])
+        around = [rng.choice(vocabulary) for _ in range(rng.randrange(60))]
+        place = rng.randrange(len(around) + 1)
+        text = " ".join([*around[:place], *(word for part in copy for word in part), *around[place:]])
+        index = ItemIndex([0], pa.array([" ".join(item)]), 0.15)
+        assert (1, 0) in [(found, i) for found, i, _ in index.matches(pa.array(["w1 w2", text, "w3"]))]
