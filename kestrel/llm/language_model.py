@@ -1,4 +1,4 @@
-"""An interpolated modified Kneser-Ney model of word pairs, counted in Spark.
+"""An interpolated modified Kneser-Ney model of word triples, counted in Spark.
 
 Counts travel as packed arrays, sorted by key and cut into ranges of the key
 space, so a task sends one row per range instead of one per word.  Each range
@@ -9,7 +9,7 @@ memory and look up whole batches of words at once.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +28,13 @@ DOCS_PER_RANGE = 8_000
 UNKNOWN = -1
 
 
-def _cut(keys: np.ndarray, ranges: int) -> np.ndarray:
-    """Where each of the equal ranges of the 64-bit key space begins in sorted keys."""
-    limits = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
+def _even(ranges: int) -> np.ndarray:
+    """Where the second and later of so many equal ranges of the 64-bit key space begin."""
+    return np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
+
+
+def _cut(keys: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Where each range of the key space begins in sorted keys."""
     return np.concatenate([[0], np.searchsorted(keys, limits), [len(keys)]])
 
 
@@ -77,12 +81,21 @@ class Lookup:
     folder: str
     name: str
     sizes: np.ndarray
+    limits: np.ndarray
+
+    def starts(self) -> np.ndarray:
+        """The place where each range begins, and the end."""
+        return np.concatenate([[0], np.cumsum(self.sizes)])
+
+    def with_mark(self) -> Lookup:
+        """The same with one more place at the end, for the start of a text."""
+        return replace(self, sizes=self.sizes + (np.arange(len(self.sizes)) == len(self.sizes) - 1))
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """Place of each of the sorted keys in the whole array, or UNKNOWN."""
         out = np.full(len(keys), UNKNOWN, np.int64)
-        cuts = _cut(keys, len(self.sizes))
-        starts = np.concatenate([[0], np.cumsum(self.sizes)])
+        cuts = _cut(keys, self.limits)
+        starts = self.starts()
         for part in np.flatnonzero((np.diff(cuts) > 0) & (self.sizes > 0)):
             own = keys[cuts[part] : cuts[part + 1]]
             held = map_array(self.folder, f"{self.name}-{part}")
@@ -93,7 +106,7 @@ class Lookup:
     def values(self, name: str, places: np.ndarray) -> np.ndarray:
         """Values beside the keys at sorted places; 0 for UNKNOWN ones."""
         out = np.zeros(len(places), np.float64)
-        starts = np.concatenate([[0], np.cumsum(self.sizes)])
+        starts = self.starts()
         cuts = np.searchsorted(places, starts)
         for part in np.flatnonzero(np.diff(cuts)):
             own = slice(cuts[part], cuts[part + 1])
@@ -116,8 +129,9 @@ class KneserNey:
 
     words: Lookup
     pairs: Lookup
+    triples: Lookup
     tokens: int
-    pair_types: int = 0
+    triple_discounts: np.ndarray = field(default_factory=lambda: discounts(np.zeros(4)))
     pair_discounts: np.ndarray = field(default_factory=lambda: discounts(np.zeros(4)))
     word_discounts: np.ndarray = field(default_factory=lambda: discounts(np.zeros(4)))
     spread: float = 1.0
@@ -127,6 +141,10 @@ class KneserNey:
     def vocabulary(self) -> int:
         return int(self.words.sizes.sum())
 
+    @property
+    def pair_types(self) -> int:
+        return int(self.pairs.sizes.sum())
+
     def word_ids(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of the distinct words, and for every word its place among the distinct ones."""
         unique, inverse = np.unique(hashes, return_inverse=True)
@@ -139,6 +157,20 @@ class KneserNey:
         before[bounds[:-1]] = self.vocabulary
         return mix((before.astype(np.uint64) << np.uint64(32)) | ids.astype(np.uint64))
 
+    def pair_places(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the pair that ends with each word and of the pair before it; two start marks come before a text."""
+        keys, back = np.unique(self.pair_keys(ids, bounds), return_inverse=True)
+        places = self.pairs.find(keys)[back]
+        before = np.empty_like(places)
+        before[1:] = places[:-1]
+        before[bounds[:-1]] = self.pair_types
+        return places, before
+
+
+def _triple_keys(before: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Keys of triples, in the order of their first pair, from the places of both pairs."""
+    return (before.astype(np.uint64) << np.uint64(32)) | places.astype(np.uint64)
+
 
 def _unmix(x: np.ndarray) -> np.ndarray:
     """The inverse of mix."""
@@ -150,7 +182,7 @@ def _unmix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def _count(docs: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], ranges: int) -> DataFrame:
+def _count(docs: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], limits: np.ndarray) -> DataFrame:
     """Packed counts of the keys that ``keys_of`` finds in the texts, one row per range and batch."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +190,7 @@ def _count(docs: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], ranges: i
             found = [np.unique(keys_of(part.column("text")), return_counts=True) for part in portions(batch)]
             if found:
                 keys, counts = _sum_by_key(*(np.concatenate(x) for x in zip(*found, strict=True)))
-                yield _packed(keys, counts, _cut(keys, ranges))
+                yield _packed(keys, counts, _cut(keys, limits))
 
     return docs.select("text").mapInArrow(work, PACKED)
 
@@ -173,12 +205,12 @@ def _count_words(docs: DataFrame, folder: str, ranges: int) -> tuple[Lookup, int
         save_array(folder, f"count-{part}", counts)
         return pa.table({"part": pa.array([part], pa.int32()), "size": [len(keys)], "total": [int(counts.sum())]})
 
-    counted = _count(docs, lambda texts: _with_ends(texts)[0], ranges)
+    counted = _count(docs, lambda texts: _with_ends(texts)[0], _even(ranges))
     sizes, tokens = np.zeros(ranges, np.int64), 0
     for row in counted.groupBy("part").applyInArrow(write, "part int, size long, total long").collect():
         sizes[row["part"]] = row["size"]
         tokens += row["total"]
-    return Lookup(folder, "words", sizes), tokens
+    return Lookup(folder, "words", sizes, _even(ranges)), tokens
 
 
 def _by_word(ids: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -189,65 +221,115 @@ def _by_word(ids: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
     return ids[new], *(np.add.reduceat(c[order], new) for c in columns)
 
 
+GATHERED = pa.schema([("part", pa.int32()), ("kind", pa.string()), ("keys", pa.binary()), ("counts", pa.binary())])
+
+
+def _how_many(counts: np.ndarray) -> bytes:
+    """How many of the counts are 1 to 4."""
+    return np.array([(counts == n).sum() for n in (1, 2, 3, 4)], np.int64).tobytes()
+
+
+def _discounts_of(gathered: DataFrame) -> np.ndarray:
+    rows = gathered.filter("kind = 'totals'").select("counts").collect()
+    return discounts(np.sum([np.frombuffer(row["counts"], np.int64) for row in rows], axis=0))
+
+
 def train(docs: DataFrame) -> KneserNey:
-    """Count words and word pairs of all texts and write the model's arrays to the shared folder.
+    """Count words, pairs and triples of all texts and write the model's arrays to the shared folder.
 
-    No count is pruned or capped, so the model grows with the texts.  The
-    driver sees only sizes and totals of the ranges.  Without texts every word
-    is as unknown as any other.
+    Triples are weighed by how often they occur, pairs and words by how many
+    different words come before them.  No count is pruned or capped, so the
+    model grows with the texts.  The driver sees only sizes and totals of the
+    ranges.  Without texts every word is as unknown as any other.
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "language_model")
     ranges = 8 + docs.count() // DOCS_PER_RANGE
     words, tokens = _count_words(docs, folder, ranges)
-    model = KneserNey(words, Lookup(folder, "pairs", np.zeros(ranges, np.int64)), tokens)
+    none = np.zeros(ranges, np.int64)
+    model = KneserNey(words, Lookup(folder, "pairs", none, _even(ranges)), Lookup(folder, "triples", none.copy(), _even(ranges)), tokens)
     if not tokens:
         return model
-    starts = np.concatenate([[0], np.cumsum(words.sizes)])
-    starts[-1] += 1  # the start mark has the last id
+    starts = words.with_mark().starts()
 
-    def pair_keys(texts: pa.Array) -> np.ndarray:
+    def known_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         hashes, bounds = _with_ends(texts)
         ids, inverse, _ = model.word_ids(hashes)
-        return model.pair_keys(ids[inverse], bounds)
+        return ids[inverse], bounds
 
-    def write(table: pa.Table) -> pa.Table:
-        """Write a range of pairs; returns what its words gather from it, packed by ranges of word ids."""
-        keys, counts = _merged(table)
+    def write_pairs(table: pa.Table) -> pa.Table:
+        keys, _ = _merged(table)
         part = table["part"][0].as_py()
         save_array(folder, f"pairs-{part}", keys)
-        save_array(folder, f"pair_count-{part}", counts.astype(np.uint32))
-        pairs = _unmix(keys)
-        few = [(counts == n).astype(np.int64) for n in (1, 2)]
-        ids, total, ones, twos, types = _by_word((pairs >> np.uint64(32)).astype(np.int64), counts, *few, np.ones_like(counts))
-        after, before = _by_word((pairs & np.uint64(0xFFFFFFFF)).astype(np.int64), np.ones_like(counts))
-        out = {"part": [], "kind": [], "keys": [], "counts": []}
-        for kind, own, values in (("context", ids, np.stack([total, ones, twos, types], axis=1)), ("word", after, before[:, None])):
-            cuts = np.searchsorted(own, starts)
-            for i in np.flatnonzero(np.diff(cuts)):
-                span = slice(cuts[i], cuts[i + 1])
-                out["part"].append(int(i))
-                out["kind"].append(kind)
-                out["keys"].append(own[span].astype(np.uint32).tobytes())
-                out["counts"].append(values[span].astype(np.uint32).tobytes())
-        counted = [int((counts == n).sum()) for n in (1, 2, 3, 4)]
-        out["part"].append(-1 - part)
-        out["kind"].append("totals")
-        out["keys"].append(b"")
-        out["counts"].append(np.array([len(keys), *counted], np.int64).tobytes())
-        return pa.table(out, pa.schema([("part", pa.int32()), ("kind", pa.string()), ("keys", pa.binary()), ("counts", pa.binary())]))
-
-    gathered = written(
-        _count(docs, pair_keys, ranges).groupBy("part").applyInArrow(write, "part int, kind string, keys binary, counts binary"),
-        "language_model",
-    )
-    totals = np.zeros(4)
-    for row in gathered.filter("kind = 'totals'").select("part", "counts").collect():
-        size, *counted = np.frombuffer(row["counts"], np.int64)
-        model.pairs.sizes[-1 - row["part"]] = size
-        totals += counted
-    model.pair_types = int(model.pairs.sizes.sum())
-    model.pair_discounts = discounts(totals)
+        return pa.table({"part": pa.array([part], pa.int32()), "size": [len(keys)]})
+
+    pairs = _count(docs, lambda texts: model.pair_keys(*known_words(texts)), _even(ranges))
+    sizes = none.copy()
+    for row in pairs.groupBy("part").applyInArrow(write_pairs, "part int, size long").collect():
+        sizes[row["part"]] = row["size"]
+    if sizes.sum() >= 1 << 32:
+        raise ValueError("more than 2^32 different word pairs")
+    model.pairs = replace(model.pairs, sizes=sizes)
+    pair_starts = model.pairs.with_mark().starts()
+    model.triples.limits = pair_starts[1:-1].astype(np.uint64) << np.uint64(32)
+
+    def triple_keys(texts: pa.Array) -> np.ndarray:
+        places, before = model.pair_places(*known_words(texts))
+        return _triple_keys(before, places)
+
+    def write_triples(table: pa.Table) -> pa.Table:
+        """Write the triples that begin with a range of pairs; returns the pairs they end with, by ranges."""
+        keys, counts = _merged(table)
+        part = table["part"][0].as_py()
+        save_array(folder, f"triples-{part}", keys)
+        save_array(folder, f"triple_count-{part}", counts.astype(np.min_scalar_type(int(counts.max()))))
+        ends = np.sort((keys & np.uint64(0xFFFFFFFF)).astype(np.uint32))
+        cuts = np.searchsorted(ends, pair_starts)
+        full = sorted({part, *np.flatnonzero(np.diff(cuts)).tolist()})
+        rows = [(i, "pairs", ends[cuts[i] : cuts[i + 1]].tobytes(), b"") for i in full]
+        rows.append((part, "totals", np.array([len(keys)], np.int64).tobytes(), _how_many(counts)))
+        return pa.table([pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), GATHERED.types, strict=True)], schema=GATHERED)
+
+    columns = "part int, kind string, keys binary, counts binary"
+    endings = written(_count(docs, triple_keys, model.triples.limits).groupBy("part").applyInArrow(write_triples, columns), "language_model")
+    for row in endings.filter("kind = 'totals'").select("part", "keys").collect():
+        model.triples.sizes[row["part"]] = np.frombuffer(row["keys"], np.int64)[0]
+    model.triple_discounts = _discounts_of(endings)
+
+    def describe_pairs(table: pa.Table) -> pa.Table:
+        """Write for a range of pairs how many words they follow and how much of their triples' weight is free.
+
+        Returns what words gather from the range, packed by ranges of word ids.
+        """
+        part = table["part"][0].as_py()
+        size = int(pair_starts[part + 1] - pair_starts[part])
+        counts = np.zeros(size, np.int64)
+        for ends in table["keys"]:
+            np.add.at(counts, np.frombuffer(ends.as_buffer(), np.uint32) - pair_starts[part], 1)
+        total, free = np.zeros(size), np.zeros(size)
+        if model.triples.sizes[part]:
+            first = (map_array(folder, f"triples-{part}") >> np.uint64(32)).astype(np.int64) - pair_starts[part]
+            times = map_array(folder, f"triple_count-{part}")
+            total = np.bincount(first, times, size)
+            free = np.bincount(first, model.triple_discounts[np.minimum(times, 3)], size)
+        save_array(folder, f"pair_before-{part}", counts.astype(np.uint32))
+        save_array(folder, f"pair_total-{part}", total.astype(np.float32))
+        save_array(folder, f"pair_free-{part}", (free / np.maximum(total, 1)).astype(np.float32))
+        rows = [(part, "totals", b"", _how_many(counts))]
+        if model.pairs.sizes[part]:
+            pairs, counts = _unmix(map_array(folder, f"pairs-{part}")), counts[: model.pairs.sizes[part]]
+            few = [(counts == n).astype(np.int64) for n in (1, 2)]
+            ids, *context = _by_word((pairs >> np.uint64(32)).astype(np.int64), counts, *few, np.ones_like(counts))
+            after, before = _by_word((pairs & np.uint64(0xFFFFFFFF)).astype(np.int64), np.ones_like(counts))
+            for kind, own, values in (("context", ids, np.stack(context, axis=1)), ("word", after, before[:, None])):
+                cuts = np.searchsorted(own, starts)
+                for i in np.flatnonzero(np.diff(cuts)).tolist():
+                    span = slice(cuts[i], cuts[i + 1])
+                    rows.append((i, kind, own[span].astype(np.uint32).tobytes(), values[span].astype(np.uint32).tobytes()))
+        return pa.table([pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), GATHERED.types, strict=True)], schema=GATHERED)
+
+    gathered = written(endings.filter("kind = 'pairs'").groupBy("part").applyInArrow(describe_pairs, columns), "language_model")
+    model.pair_discounts = _discounts_of(gathered)
 
     def describe(table: pa.Table) -> pa.Table:
         """Write for a range of words how much of their pairs' weight is free, and how many words they follow."""
@@ -288,7 +370,7 @@ def score(docs: DataFrame, model: KneserNey) -> DataFrame:
     score and perplexity.
     """
     vocabulary = model.vocabulary
-    mark = Lookup(model.words.folder, "words", model.words.sizes + (np.arange(len(model.words.sizes)) == len(model.words.sizes) - 1))
+    mark, pair_contexts = model.words.with_mark(), model.pairs.with_mark()
 
     def discounted(counts: np.ndarray, steps: np.ndarray) -> np.ndarray:
         return counts - steps[np.minimum(counts, 3).astype(np.int64)]
@@ -313,14 +395,21 @@ def score(docs: DataFrame, model: KneserNey) -> DataFrame:
             context_total[first], context_free[first] = mark.values("total", start), mark.values("free", start)
         chance = context_free * lower[inverse]
         every = ids[inverse]
-        both = np.flatnonzero((every != UNKNOWN) & (context_total > 0))
-        if len(both):
-            keys, back = np.unique(model.pair_keys(every, bounds)[both], return_inverse=True)
-            place = model.pairs.find(keys)
-            found = np.flatnonzero(place != UNKNOWN)
-            counts = np.zeros(len(keys))
-            counts[found] = model.pairs.values("pair_count", place[found])
-            chance[both] += discounted(counts, model.pair_discounts)[back] / context_total[both]
+        if model.tokens:
+            places, before = model.pair_places(every, bounds)
+            pairs, back = np.unique(places, return_inverse=True)
+            counts = discounted(model.pairs.values("pair_before", pairs), model.pair_discounts)[back]
+            chance += counts / np.maximum(context_total, 1)
+            contexts, back = np.unique(before, return_inverse=True)
+            pair_total = pair_contexts.values("pair_total", contexts)[back]
+            chance *= np.where(before != UNKNOWN, pair_contexts.values("pair_free", contexts)[back], 1)
+            both = np.flatnonzero((places != UNKNOWN) & (before != UNKNOWN))
+            keys, back = np.unique(_triple_keys(before[both], places[both]), return_inverse=True)
+            found = model.triples.find(keys)
+            counts = discounted(model.triples.values("triple_count", found[found != UNKNOWN]), model.triple_discounts)
+            own = np.zeros(len(keys))
+            own[found != UNKNOWN] = counts
+            chance[both] += own[back] / pair_total[both]
         sums = lambda values: np.add.reduceat(values, first)
         return np.diff(bounds), sums((seen > 0)[inverse].astype(np.int64)), sums(base[inverse]), sums(np.log10(chance))
 

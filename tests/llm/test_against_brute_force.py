@@ -125,25 +125,32 @@ def test_rebalancing_moves_only_what_it_must():
 
 def test_language_model(docs, texts):
     tokens = {i: [*words(text), None] for i, text in texts.items()}
-    pairs = Counter(pair for own in tokens.values() for pair in zip(["<s>", *own], own))
+    triples = Counter(triple for own in tokens.values() for triple in zip(["<s>", "<s>", *own], ["<s>", *own], own))
+    pairs = Counter((b, c) for _, b, c in triples)
     before = Counter(word for _, word in pairs)
-    steps = [language_model.discounts(np.array([sum(n == k for n in counts.values()) for k in (1, 2, 3, 4)])) for counts in (pairs, before)]
+    steps = [language_model.discounts(np.array([sum(n == k for n in counts.values()) for k in (1, 2, 3, 4)])) for counts in (triples, pairs, before)]
     total, free = Counter(), Counter()
-    for (context, _), n in pairs.items():
-        total[context] += n
-        free[context] += steps[0][min(n, 3)]
-    spread = sum(steps[1][min(n, 3)] for n in before.values()) / len(pairs)
-    lower = lambda word: (before[word] - steps[1][min(before[word], 3)]) / len(pairs) + spread / (len(before) + 1)
-
-    def chance(context, word):
-        n = pairs[context, word]
-        return (n - steps[0][min(n, 3)] + free[context] * lower(word)) / total[context]
-
-    unknown = free["<s>"] / total["<s>"] * spread / (len(before) + 1)
-    assert math.isclose(sum(chance("<s>", word) for word in before) + unknown, 1)
-    for row in language_model.score(docs, language_model.train(docs)).collect():
+    for counts, step in ((triples, steps[0]), (pairs, steps[1])):
+        for (*context, _), n in counts.items():
+            total[tuple(context)] += n
+            free[tuple(context)] += step[min(n, 3)]
+    spread = sum(steps[2][min(n, 3)] for n in before.values()) / len(pairs)
+
+    def chance(a, b, word):
+        lower = (before[word] - steps[2][min(before[word], 3)]) / len(pairs) + spread / (len(before) + 1)
+        for context, n, step in (((b,), pairs[b, word], steps[1]), ((a, b), triples[a, b, word], steps[0])):
+            if total[context]:
+                lower = (n - step[min(n, 3)] + free[context] * lower) / total[context]
+        return lower
+
+    assert math.isclose(sum(chance("<s>", "<s>", word) for word in [*before, "never seen"]), 1)
+    new = {1000: "Tide1 boat2 never seen Tide1", 1001: "boat3 boat3 boat3 the4"}
+    tokens |= {i: [*words(text), None] for i, text in new.items()}
+    scored = docs.unionByName(docs.sparkSession.createDataFrame(list(new.items()), docs.schema))
+    for row in language_model.score(scored, language_model.train(docs)).collect():
         own = tokens[row["doc_id"]]
-        assert math.isclose(row["score"], sum(math.log10(chance(a, b)) for a, b in zip(["<s>", *own], own)), rel_tol=1e-6)
+        expected = sum(math.log10(chance(*triple)) for triple in zip(["<s>", "<s>", *own], ["<s>", *own], own))
+        assert math.isclose(row["score"], expected, rel_tol=1e-6)
 
 
 def test_edit_distance_in_a_longer_text():
