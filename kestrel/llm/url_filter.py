@@ -13,9 +13,10 @@ from kestrel.llm.tables import read, written
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 """Host and path of each rule, and its verdict."""
 DAMPING = 0.85
-HOPS = 20
-"""Links followed from a seed; what lies further away has under 4 percent of its weight."""
+TOLERANCE = 1e-9
+"""Share of the seeds' weight that may still be moving when the spread ends."""
 CUT_EVERY = 5
+"""Links followed between two looks at what still moves."""
 
 
 def host_of(url: Column) -> Column:
@@ -50,22 +51,28 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
-    """Personalised PageRank from ``seeds`` (host, weight) along ``links``, as a sum over paths of up to HOPS links."""
+    """Personalised PageRank from ``seeds`` (host, weight) along ``links``, as a sum over paths.
+
+    Paths are followed until they reach no new host and next to no weight is
+    left to move, so every host that a seed leads to has some weight.
+    """
     moving, total = seeds, seeds
-    for hop in range(1, HOPS + 1):
-        moving = (
-            moving.withColumnRenamed("host", "source")
-            .join(links, "source")
-            .groupBy(F.col("target").alias("host"))
-            .agg(F.sum(F.col("weight") * F.col("share") * DAMPING).alias("weight"))
-        )
-        total = total.unionByName(moving)
-        if hop % CUT_EVERY == 0:
-            moving = written(moving, "url_filter")
-            total = written(total.groupBy("host").agg(F.sum("weight").alias("weight")), "url_filter")
-            if moving.isEmpty():
-                break
-    return total.groupBy("host").agg((F.sum("weight") * (1 - DAMPING)).alias("weight"))
+    reached, start = 0, seeds.agg(F.sum("weight")).first()[0] or 0.0
+    while True:
+        for _ in range(CUT_EVERY):
+            moving = (
+                moving.withColumnRenamed("host", "source")
+                .join(links, "source")
+                .groupBy(F.col("target").alias("host"))
+                .agg(F.sum(F.col("weight") * F.col("share") * DAMPING).alias("weight"))
+            )
+            total = total.unionByName(moving)
+        moving = written(moving, "url_filter")
+        total = written(total.groupBy("host").agg(F.sum("weight").alias("weight")), "url_filter")
+        before, reached = reached, total.count()
+        left = moving.agg(F.sum("weight")).first()[0] or 0.0
+        if reached == before and left <= TOLERANCE * start or not left:
+            return total.select("host", (F.col("weight") * (1 - DAMPING)).alias("weight"))
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], margin: float = 1.0) -> DataFrame:

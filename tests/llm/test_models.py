@@ -80,3 +80,9 @@ def test_trust_and_distrust_follow_links(spark):
     assert [row["verdict"] for row in rows] == ["allow", "allow", "block", "block", "allow", "block", "block"]
     assert [row["rule"] for row in rows] == ["good.org/", None, None, "bad.net/", "bad.net/ok/", "bad.net/", "bad.net/"]
     assert rows[1]["trust"] > 0 and rows[2]["distrust"] > 0
+
+
+def test_distrust_reaches_the_end_of_a_long_chain(spark):
+    pages = [(i, f"http://h{i}.com/", f'<a href="http://h{i + 1}.com/">') for i in range(28)]
+    rows = judge_urls(spark.createDataFrame(pages + [(28, "http://h28.com/", "")], "page_id long, url string, html string"), {"h28.com/": "block"})
+    assert {row["verdict"] for row in rows.collect()} == {"block"}
