@@ -147,8 +147,12 @@ def roc_curve(df: DataFrame, by: Sequence[str], label: str = "y_true", score: st
 def roc_auc(df: DataFrame, by: Sequence[str], label: str = "y_true", score: str = "y_score") -> DataFrame:
     """Tie-aware AUC: share of (positive, negative) pairs ordered correctly,
     ties counting one half; NULL when a class is absent."""
+    return auc_of_counts(_score_counts(df, list(by), label, score), by)
+
+
+def auc_of_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The same from ``pos`` and ``neg`` rows at each distinct ``score``."""
     by = list(by)
-    counts = _score_counts(df, by, label, score)
     cum = running_totals(counts, by, [F.col("score").asc()], ["neg"])
     below = F.col("neg_cum") - F.col("neg")
     return cum.groupBy(*by).agg(

@@ -4,7 +4,7 @@ Requests arrive as raw JSON text.  Parsing, validation and scoring are native
 expressions (``from_json``, regular expressions, higher-order array
 functions), so a request is validated and scored in the task that reads it,
 without a shuffle.  A model is one row and is applied as literal expressions;
-threshold policies are joined by the interval in which each is in force.
+threshold policies are joined as of the time a request was received.
 """
 
 from __future__ import annotations
@@ -12,16 +12,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.arrays import all_finite
+from kestrel.operators.asof import as_of_join
 from kestrel.operators.classify import sigmoid
 
 MAX_BODY_BYTES = 8192
 
-REQUEST_SCHEMA = "array<struct<schema_version: variant, features: variant>>"
-
 
 @dataclass(frozen=True)
 class Model:
@@ -108,13 +107,18 @@ def parse_request(body: Column) -> Column:
     text ``schema_version`` and ``features`` an array of number tokens (NaN
     and Infinity count as such; quoted text, booleans and nulls do not).
     """
-    # Inside brackets a second object or trailing text makes the array longer or invalid.
-    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), REQUEST_SCHEMA, {"allowNonNumericNumbers": "true"})
+    # A checksum follows the body inside brackets: only after exactly one JSON value is it the second element.
+    end = F.hex(F.xxhash64(body))
+    options = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit(',"'), end, F.lit('"]')), "array<variant>", options)
     request = F.try_element_at(parsed, F.lit(1))
-    version, features = request["schema_version"], request["features"]
+    closed = F.try_variant_get(F.try_element_at(parsed, F.lit(2)), "$", "string") == end
+    version, features = (F.try_variant_get(request, f"$.{name}", "variant") for name in ("schema_version", "features"))
     numbers = F.try_variant_get(features, "$", "array<double>")
     ok = (
-        (F.size(parsed) == 1)
+        (F.size(parsed) == 2)
+        & closed
+        & F.schema_of_variant(request).startswith("OBJECT<")
         & (F.schema_of_variant(version) == "STRING")
         & F.schema_of_variant(features).rlike(r"^ARRAY<(BIGINT|DOUBLE|DECIMAL\(\d+,\d+\)|VOID)>$")
         & ~F.exists(numbers, lambda x: x.isNull())
@@ -148,24 +152,13 @@ def linear_predictor(features: Column, model: Model, zero_sigma_as_one: bool) ->
     return F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + t) + F.lit(float(model.bias))
 
 
-def policy_intervals(policies: DataFrame) -> DataFrame:
-    """Threshold and version of each policy with the time from which it holds
-    and the one from which the next holds (NULL for the last).  Of policies
-    with the same start the one with the greatest version counts."""
-    one = policies.groupBy("effective_ts").agg(F.max(F.struct("policy_version", "threshold")).alias("p"))
-    return one.select(
-        F.col("p.threshold").alias("threshold"),
-        F.col("p.policy_version").alias("policy_version"),
-        "effective_ts",
-        F.lead("effective_ts").over(Window.orderBy("effective_ts")).alias("next_ts"),
-    )
-
-
 def with_policy(requests: DataFrame, policies: DataFrame, at: str) -> DataFrame:
-    """Each request with the threshold and policy_version in force at its time ``at``, or NULLs."""
-    rules = policy_intervals(policies)
-    holds = (F.col(at) >= F.col("effective_ts")) & (F.col("next_ts").isNull() | (F.col(at) < F.col("next_ts")))
-    return requests.join(rules, holds, "left").drop("effective_ts", "next_ts")
+    """Each request with the threshold and policy_version in force at its time ``at``, or NULLs.
+
+    Of policies with the same start the one with the greatest version counts.
+    """
+    rules = policies.select("effective_ts", "policy_version", "threshold")
+    return as_of_join(requests, rules, at, "effective_ts").drop("effective_ts")
 
 
 def score_logistic_requests(requests: DataFrame, model: Model, policies: DataFrame, detail: bool = False) -> DataFrame:

@@ -192,3 +192,23 @@ def test_malformed_shapes_are_rejected(spark):
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
     ok = [r.ok for r in df.select(parse_request(F.col("body")).alias("p")).select("p.ok").collect()]
     assert ok == [True, False, False, False, True, False, False, False]
+
+
+def test_bodies_are_read_as_json_loads_reads_them(spark):
+    from pyspark.sql import functions as F
+
+    from kestrel.operators.scoring import parse_request
+
+    good = '{"schema_version": "1.0", "features": [1, -2.5e3]}'
+    # deliberately damaged requests, made up for this test
+    bodies = [
+        good, f" \n{good}\t", f"{good}]", f"{good}] junk", f"{good} junk", f"{good},{good}", f"[{good}]", f'{good},"x"', f'{good}, "x"] "', "",
+        good.replace('"', "'"), good.replace("1,", "NaN,"), good.replace("1,", "-Infinity,"), good.replace("1,", "nan,"), good.replace("1,", "01,"),
+        good.replace("[1", '[["1"]'), good.replace('"1.0"', "null"), good.replace("features", "feature"), "{}", "[]", "null", '"text"', "1", "{", good[:-1],
+    ]
+    rows = spark.createDataFrame(list(enumerate(bodies)), "i int, body string").select("i", parse_request(F.col("body")).alias("p"))
+    for row in rows.collect():
+        plain = _parse(bodies[row.i])
+        assert row.p.ok == (plain is not None), bodies[row.i]
+        if plain:
+            assert row.p.schema_version == plain[0] and str(row.p.features) == str(plain[1])
