@@ -110,10 +110,15 @@ def hash_words(texts: pa.Array, prefixes: tuple[int, ...] = ()) -> Words:
 
 
 def portions(batch: pa.RecordBatch, column: str = "text", size: int = 8 << 20):
-    """Slices of a batch with about ``size`` bytes of text each, so that a worker's arrays stay small."""
+    """Slices of a batch with about ``size`` bytes of text each, so that a worker's arrays stay small.
+
+    After the last one, memory that Arrow holds in reserve goes back to the
+    system: workers live on through many jobs and share their machine.
+    """
     _, bounds = text_buffers(batch.column(column))
     at = 0
     while at < batch.num_rows:
         end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + size, side="right")) - 1)
         yield batch.slice(at, end - at)
         at = end
+    pa.default_memory_pool().release_unused()
