@@ -46,12 +46,15 @@ CLOSES = {
 SCOPES = frozenset("ul ol dl table article section div main aside nav header footer form body html".split())
 """Elements that an implied end tag does not reach beyond."""
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)>|<[!?/][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^>])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
     re.DOTALL,
 )
+"""A comment, a tag or a declaration.  A quote opens a value only after an equals sign; what never ends takes the rest of the page."""
 RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.IGNORECASE) for tag in RAW}
 NAMES = re.compile(r"""\b(?:class|id|role|aria-label|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 PARTS = re.compile(r"[a-z]+|[A-Z][a-z]*")
+PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre td th figcaption".split())
+"""Elements of running text; their names mean something else than those of boxes, as in a paragraph on a share price."""
 SIGNS = 1 << 12
 
 
@@ -71,6 +74,8 @@ class Tree:
         words = [part.lower() for found in NAMES.findall(attributes) for part in PARTS.findall("".join(found))] if attributes else []
         self.parents.append(parent)
         self.depths.append(self.depths[parent] + 1 if parent >= 0 else 0)
+        if tag in PARAGRAPHS:
+            words = [f"text {word}" for word in words]
         own = [] if tag in ("html", "body") else [f"<{tag}"]
         self.signs.append([crc32(sign.encode()) % SIGNS for sign in (*own, *words)])
         self.chars.append(0)

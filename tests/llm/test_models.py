@@ -1,13 +1,15 @@
 """Held-out accuracy of the trained models, on made-up texts and pages."""
 
 import random
+import time
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from kestrel.llm import toxicity
-from kestrel.llm.html_text import Tree, main_texts, parse, train_pages
+from kestrel.llm.html_text import Tree, main_texts, parse, pass_messages, train_pages
 from kestrel.llm.labelled_pages import labelled_pages
 from kestrel.llm.url_filter import judge_urls
 
@@ -60,6 +62,43 @@ def test_only_hidden_elements_are_left_out(markup, text):
     assert [block for _, block in parse(markup, Tree())] == text
 
 
+NIGHT = "The river rose again last night, and the town waited for the morning."
+
+
+@pytest.mark.parametrize(
+    ("markup", "text"),
+    [
+        ('<p>One <img alt="5" wide"> two.</p><p>Three.</p><p class="x">Four.</p>', "One two.\n\nThree.\n\nFour."),
+        ('<p>One <a href=foo">two</a> three.</p><p title=">">Four.</p>', "One two three.\n\nFour."),
+        (f'<p>{NIGHT}</p><p class="share-price">Shares fell.</p><h2 id="ad-history">Adverts</h2><p>End.</p>', f"{NIGHT}\n\nShares fell.\n\nAdverts\n\nEnd."),
+    ],
+)
+def test_stray_quotes_and_misleading_names_lose_no_text(markup, text):
+    assert main_texts(train_pages(labelled_pages()), [f"<article>{markup}</article>"]) == [text]
+
+
+def test_marginals_equal_the_sum_over_all_states():
+    random = np.random.default_rng(8)
+    for size in range(1, 8):
+        parents = [-1, *(int(random.integers(0, i)) for i in range(1, size))]
+        depths = [0]
+        for parent in parents[1:]:
+            depths.append(depths[parent] + 1)
+        odds, pairs = random.normal(0, 2, size), random.normal(0, 1, (2, 2))
+        total, content = 0.0, np.zeros(size)
+        for states in product((0, 1), repeat=size):
+            weight = np.exp(odds @ states + sum(pairs[states[parents[i]], states[i]] for i in range(1, size)))
+            total, content = total + weight, content + weight * np.array(states)
+        assert np.allclose(pass_messages(Tree(parents=parents, depths=depths), odds, pairs)[0], content / total)
+
+
+@pytest.mark.parametrize("piece", ["<a ", '<a b="', "<!x ", "<p><a ='"])
+def test_tags_without_an_end_are_read_in_linear_time(piece):
+    start = time.perf_counter()
+    parse(piece * 100_000, Tree())
+    assert time.perf_counter() - start < 10
+
+
 def test_broken_markup_is_read_in_linear_time():
     for part in ("<", "<a '", "<!-- ", "<script>", '<p "', "</x", "<button>", "<svg>", "<svg><script/>", "<p><object>"):
         parse(part * 20_000, Tree())
