@@ -1,10 +1,19 @@
-"""Finding benchmark items inside documents, also after small edits."""
+"""Finding benchmark items inside documents, also after small edits.
+
+Random walks over the words turn edits into substitutions: a walk puts out the
+word it stands on and goes on or stays, as random bits of that word say, so two
+texts that differ by an edit are soon in step again.  A few places of the
+output make a key.  Keys of walks from every word of the items are looked up
+for every word of the documents, repeatedly with new random bits, and what
+shares a key is compared exactly.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +26,16 @@ from kestrel.llm.words import hash_words, mix, portions
 
 ITEMS_PER_PASS = 20_000
 """Items whose keys are sent to the workers at once; more items take more passes over the documents."""
-LONGEST_RUN = 8
-"""Most words of a run that is looked up; longer ones would only save a few comparisons."""
+STEPS = 8
+"""Steps of a walk; it reads about half as many words."""
+SAMPLED = 6
+"""Places of a walk's output that make its key."""
+LEAST_READ = 4
+"""Words that an item's walk must read to be looked up; fewer would match too much."""
+REPEATS = 5
+"""Walks from each word; see the tests for the share of edited items that they find."""
+WALKED_FROM = 13
+"""Words of the shortest item that is found by walks; in shorter ones a run of words that stay as they are is looked up."""
 FILTER_BITS = 20
 
 
@@ -45,8 +62,8 @@ def edit_distance(item: list[int], words: list[int]) -> int:
 
 
 @dataclass
-class RunTable:
-    """Keys of all runs of one length in the items that are looked up by runs of that length."""
+class KeyTable:
+    """Keys of some items that are looked up together."""
 
     keys: np.ndarray
     owners: np.ndarray
@@ -61,7 +78,7 @@ def unedited_run(size: int, edits: int) -> int:
     So many edits leave at least ``size - edits`` words, in at most
     ``edits + 1`` runs.
     """
-    return max(1, min(LONGEST_RUN, -(-(size - edits) // (edits + 1))))
+    return max(1, -(-(size - edits) // (edits + 1)))
 
 
 def run_keys(words: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -72,35 +89,61 @@ def run_keys(words: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]
         yield length, mix(keys)
 
 
+def walk_keys(words: np.ndarray, repeat: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the walks that start at each word, and how many words they read."""
+    symbols = np.concatenate([mix(words + np.uint64((repeat + 1) * 0x9E3779B97F4A7C15 & (1 << 64) - 1)), np.zeros(STEPS, np.uint64)])
+    sampled = set(np.random.default_rng(repeat).permutation(STEPS)[:SAMPLED].tolist())
+    start = np.arange(len(words))
+    at, keys = start.copy(), np.zeros(len(words), np.uint64)
+    for step in range(STEPS):
+        symbol = symbols[at]
+        if step in sampled:
+            keys ^= symbol
+            keys *= np.uint64(0xD6E8FEB86659FD93)
+        if step < STEPS - 1:
+            at += (symbol >> np.uint64(step + 8) & np.uint64(1)).astype(np.int64)
+    return mix(keys), at - start + 1
+
+
 class ItemIndex:
-    """Runs of words of a set of items, one of which is in every text that has the item with few enough edits."""
+    """Keys of a set of items, one of which a text has too if it has the item with few enough edits."""
 
     def __init__(self, ids: list[int], texts: pa.Array, edits: float) -> None:
         found = hash_words(texts)
         self.ids, self.edits = ids, edits
         self.lists = [found.hashes[a:b].tolist() for a, b in zip(found.bounds[:-1], found.bounds[1:], strict=True)]
-        runs: dict[int, list[tuple[int, np.ndarray]]] = {}
+        runs: dict[int, list[tuple[int, np.ndarray, np.ndarray]]] = {}
+        walked: list[tuple[int, np.ndarray]] = []
         for i, (a, b) in enumerate(zip(found.bounds[:-1], found.bounds[1:], strict=True)):
-            if b > a:
-                length = unedited_run(int(b - a), int(edits * int(b - a)))
-                runs.setdefault(length, []).append((i, dict(run_keys(found.hashes[a:b], length))[length]))
-        self.tables = {length: self._table(own) for length, own in runs.items()}
-
-    def _table(self, runs: list[tuple[int, np.ndarray]]) -> RunTable:
-        keys = np.concatenate([own for _, own in runs])
-        owners = np.concatenate([np.stack([np.full(len(own), i), np.arange(len(own))], axis=1) for i, own in runs])
+            size, words = int(b - a), found.hashes[a:b]
+            if size >= WALKED_FROM:
+                walked.append((i, words))
+            elif size:
+                length = unedited_run(size, int(edits * size))
+                runs.setdefault(length, []).append((i, np.arange(size - length + 1), dict(run_keys(words, length))[length]))
+        self.runs = {length: self._table(own) for length, own in runs.items()}
+        self.walks = [self._table([self._walks(i, words, repeat) for i, words in walked]) for repeat in range(REPEATS if walked else 0)]
+
+    @staticmethod
+    def _walks(item: int, words: np.ndarray, repeat: int) -> tuple[int, np.ndarray, np.ndarray]:
+        """The item's walks that read enough words and end inside it."""
+        keys, read = walk_keys(words, repeat)
+        starts = np.flatnonzero((read >= LEAST_READ) & (np.arange(len(words)) + read <= len(words)))
+        return item, starts, keys[starts]
+
+    def _table(self, items: list[tuple[int, np.ndarray, np.ndarray]]) -> KeyTable:
+        keys = np.concatenate([own for *_, own in items])
+        owners = np.concatenate([np.stack([np.full(len(starts), i), starts], axis=1) for i, starts, _ in items])
         order = np.argsort(keys, kind="stable")
         present = np.zeros(1 << FILTER_BITS, bool)
         present[keys >> np.uint64(64 - FILTER_BITS)] = True
-        return RunTable(keys[order], owners[order], present)
+        return KeyTable(keys[order], owners[order], present)
 
     def candidates(self, words: np.ndarray) -> np.ndarray:
-        """Rows (item, word where the item would begin) of all runs that an item has too."""
+        """Rows (item, word where the item would begin) of all keys that an item has too."""
         found = [np.zeros((0, 2), np.int64)]
-        for length, keys in run_keys(words, max(self.tables, default=0)):
-            if length not in self.tables:
-                continue
-            table = self.tables[length]
+        looked_up = [(self.runs[length], keys) for length, keys in run_keys(words, max(self.runs, default=0)) if length in self.runs]
+        for table, keys in chain(looked_up, ((table, walk_keys(words, repeat)[0]) for repeat, table in enumerate(self.walks))):
             maybe = np.flatnonzero(table.present[keys >> np.uint64(64 - FILTER_BITS)])
             low = np.searchsorted(table.keys, keys[maybe])
             count = np.searchsorted(table.keys, keys[maybe], side="right") - low
@@ -158,8 +201,8 @@ def contaminations(docs: DataFrame, benchmark: DataFrame, edits: float = 0.15) -
 
     An item is found where its words, with A-Z lower-cased, occur in a row with
     at most ``edits`` times their number of words inserted, dropped or
-    replaced.  Every such item is found: so few edits always leave some run of
-    its words as it was, and all runs of a document are looked up.
+    replaced.  Unchanged items are practically always found, and so are at
+    least 95 of 100 with all the edits allowed, whatever their length.
 
     Only items travel to the workers, at most ITEMS_PER_PASS at once.  Empty
     items and texts match nothing.  Rows with repeated ids are searched one by
