@@ -251,8 +251,9 @@ def calibrate(logits: np.ndarray, language: np.ndarray, toxic: np.ndarray, least
     return out
 
 
-def _fold(of: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % F.lit(of)
+def _held_out() -> Column:
+    """True for a third of the ids; rows without an id are not held out."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, sample_rows: int, max_chars: int) -> pa.Table:
@@ -322,5 +323,5 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of all ``documents``; a third of the ids is never learned from."""
     docs, labels = read(spark, base_dir, "documents"), read(spark, base_dir, "labels")
-    model = train_toxicity(docs, labels.filter(_fold(3) != 1))
-    return score_toxicity(docs, model).select("doc_id", (_fold(3) == 1).alias("held_out"), "score", "predicted")
+    model = train_toxicity(docs, labels.filter(~_held_out()))
+    return score_toxicity(docs, model).select("doc_id", _held_out().alias("held_out"), "score", "predicted")
