@@ -33,7 +33,7 @@ class WordTokens:
     are kept by hash; beyond ``most`` of them the memory starts afresh.
     """
 
-    def __init__(self, path: str, most: int = 500_000) -> None:
+    def __init__(self, path: str, most: int = 1_500_000) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.most = most
