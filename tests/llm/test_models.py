@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from kestrel.llm import toxicity
+from kestrel.llm import language_model, toxicity
 from kestrel.llm.html_text import Tree, main_texts, parse, pass_messages, train_pages
 from kestrel.llm.labelled_pages import labelled_pages
 from kestrel.llm.url_filter import judge_urls
@@ -125,3 +125,25 @@ def test_distrust_reaches_the_end_of_a_long_chain(spark):
     pages = [(i, f"http://h{i}.com/", f'<a href="http://h{i + 1}.com/">') for i in range(28)]
     rows = judge_urls(spark.createDataFrame(pages + [(28, "http://h28.com/", "")], "page_id long, url string, html string"), {"h28.com/": "block"})
     assert {row["verdict"] for row in rows.collect()} == {"block"}
+
+
+@pytest.mark.parametrize("high", [1, 5, 1 << 20])
+def test_saved_keys_are_found_again(tmp_path, high):
+    """Keys that share high halves are stored by their low ones; scattered keys are stored whole."""
+    rng = np.random.default_rng(high)
+    keys = np.unique(rng.integers(3 << 32, (3 + high) << 32, 5000, dtype=np.uint64))
+    folder = str(tmp_path)
+    language_model._save_keys(folder, "keys", keys)
+    assert (language_model._load_keys(folder, "keys") == keys).all()
+    assert (language_model._search(folder, "keys", keys) == np.arange(len(keys))).all()
+    others = np.setdiff1d(np.concatenate([keys + np.uint64(1), keys + (np.uint64(1) << np.uint64(32)), np.array([0, 2**64 - 1], np.uint64)]), keys)
+    assert (language_model._search(folder, "keys", others) == language_model.UNKNOWN).all()
+
+
+@pytest.mark.parametrize("half", [1, 4, 32])
+def test_scattered_pairs_come_back(half):
+    top = (1 << 2 * half) - 1
+    pairs = np.unique(np.array([min(i * 0x9E3779B97F4A7C1 + i, top) for i in range(40)] + [0, 1, top], np.uint64))
+    scattered = language_model._scatter(pairs, half)
+    assert len(np.unique(scattered)) == len(pairs) and int(scattered.max()) <= top
+    assert (language_model._gather(scattered, half) == pairs).all()
