@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.text import clean_text
+from kestrel.functions.text import clean_text, strip_whitespace
 from kestrel.operators.ordered import exact_quantiles
 
 
@@ -20,6 +20,32 @@ def drop_nulls(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     return df.na.drop(how="any", subset=list(cols) if cols else None)
 
 
+def stands_for_missing(df: DataFrame, c: str, markers: Sequence[str] = ("", "?")) -> Column:
+    """Whether a value only marks a missing one: text that is a marker once
+    stripped of white space, or a NaN.  Never NULL; false for other types."""
+    kind = df.schema[c].dataType.typeName()
+    if kind == "string":
+        return F.coalesce(strip_whitespace(F.col(c)).isin(*markers), F.lit(False))
+    return F.coalesce(F.isnan(c), F.lit(False)) if kind in ("double", "float") else F.lit(False)
+
+
+def markers_to_null(df: DataFrame, markers: Sequence[str] = ("", "?")) -> DataFrame:
+    """The rows with NULL for every marker; all other values stay as they are."""
+    return df.select(*[F.when(~stands_for_missing(df, c, markers), F.col(c)).alias(c) for c in df.columns])
+
+
+def missing_values(df: DataFrame, markers: Sequence[str] = ("", "?")) -> DataFrame:
+    """Per column the number of rows, of NULLs and of markers, and the share of
+    both (NULL without rows), all from one aggregate."""
+    counts = [
+        F.struct(F.lit(c).alias("column_name"), F.count_if(F.col(c).isNull()).alias("nulls"), F.count_if(stands_for_missing(df, c, markers)).alias("markers"))
+        for c in df.columns
+    ]
+    columns = df.agg(F.count(F.lit(1)).alias("rows"), F.array(*counts).alias("columns")).select("rows", F.inline("columns"))
+    share = F.try_divide((F.col("nulls") + F.col("markers")).cast("double"), F.col("rows").cast("double"))
+    return columns.select("column_name", "rows", "nulls", "markers", share.alias("missing_share"))
+
+
 def dedupe(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     return df.dropDuplicates(list(cols)) if cols else df.dropDuplicates()
 

@@ -10,7 +10,7 @@ matrix, so thousands of epochs cost no further passes over the data.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -246,35 +246,46 @@ def elastic_net_objective(m: Moments, features, label, fit: LinearFit, alpha: fl
     return rss / (2 * m.n) + alpha * l1_ratio * np.abs(w).sum() + 0.5 * alpha * (1 - l1_ratio) * (w @ w)
 
 
-def gradient_descent(
-    m: Moments, features: Sequence[str], label: str, lr: float = 0.01, epochs: int = 2000,
-    reg_lambda: float = 0.0, tol: float = 1e-9,
-) -> tuple[list[float], np.ndarray, float]:
-    """Full-batch gradient descent on standardised features, zero start.
+def descent(
+    m: Moments, features: Sequence[str], label: str, lr: float, epochs: int, reg_lambda: float = 0.0, max_norm: float | None = None
+) -> Iterator[tuple[float, np.ndarray, float]]:
+    """Full-batch gradient descent on standardised features from zero: per epoch
+    the loss before the update, and the weights and bias after it.
 
-    Loss mean(e^2)/2 + lambda*|w|^2/(2n) with e = Zw + b - y, and its
-    gradient, are exact functions of the centred moments, so each epoch is a
-    few d x d products.  Per epoch: loss before the update, update, stop when
-    the loss changed by less than ``tol``.  A non-finite loss raises.
+    With ``max_norm``, a longer gradient of the weights is shortened to that
+    length and the gradient of the bias is clamped to it.  Loss and gradient
+    are exact functions of the centred moments, so an epoch reads no rows.
     """
     szz, szy, syy, ybar = standardised_problem(m, features, label)
     n = float(m.n)
-    d = len(features)
-    w = np.zeros(d)
-    b = 0.0
+    w, b = np.zeros(len(features)), 0.0
+    for _ in range(epochs):
+        with np.errstate(over="ignore", invalid="ignore"):
+            db = b - ybar
+            sse = w @ szz @ w - 2 * w @ szy + syy + n * db * db
+            loss = sse / (2 * n) + reg_lambda * (w @ w) / (2 * n)
+            dw = (szz @ w - szy) / n + reg_lambda * w / n
+            if max_norm is not None:
+                dw = dw * (max_norm / max(max_norm, float(np.linalg.norm(dw))))
+                db = min(max(db, -max_norm), max_norm)
+            w, b = w - lr * dw, b - lr * db
+        yield float(loss), w, b
+
+
+def gradient_descent(
+    m: Moments, features: Sequence[str], label: str, lr: float = 0.01, epochs: int = 2000,
+    reg_lambda: float = 0.0, tol: float = 1e-9,
+) -> tuple[list[float], np.ndarray, float]:
+    """The losses of :func:`descent`, mean(e^2)/2 + lambda*|w|^2/(2n) with
+    e = Zw + b - y, until one differs by less than ``tol`` from the last, and
+    the weights and bias reached.  A non-finite loss raises."""
+    w, b = np.zeros(len(features)), 0.0
     history: list[float] = []
     prev = float("inf")
-    for _ in range(epochs):
-        c = b - ybar  # offset of the prediction from the label mean
-        sse = w @ szz @ w - 2 * w @ szy + syy + n * c * c
-        loss = sse / (2 * n) + reg_lambda * (w @ w) / (2 * n)
+    for loss, w, b in descent(m, features, label, lr, epochs, reg_lambda):
         if not np.isfinite(loss):
             raise FloatingPointError(f"loss became {loss}")
-        dw = (szz @ w - szy) / n + reg_lambda * w / n
-        db = c
-        w = w - lr * dw
-        b = b - lr * db
-        history.append(float(loss))
+        history.append(loss)
         if abs(prev - loss) < tol:
             break
         prev = loss

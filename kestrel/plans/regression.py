@@ -5,6 +5,8 @@ of :mod:`kestrel.operators.linear`; rows never leave the cluster."""
 
 from __future__ import annotations
 
+from itertools import takewhile
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +59,22 @@ def linear_gd(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "epoch int, loss double, weights array<double>, bias double")
 
 
+def learning_rate_check(spark: SparkSession, base_dir: str, epochs: int = 2000) -> DataFrame:
+    """For five learning rates, with and without a limited gradient: whether
+    descent diverges, and the first epoch whose loss is within 1% of the least
+    possible one.  All ten runs use one set of moments of the houses."""
+    m = _moments(_houses(spark, base_dir))
+    szz, szy, syy, _ = L.standardised_problem(m, FEATURES, LABEL)
+    least = max(float(syy - szy @ np.linalg.pinv(szz, hermitian=True) @ szy), 0.0) / (2 * m.n)
+    rows = []
+    for lr in (0.01, 0.05, 0.1, 0.2, 1.0):
+        for limit in (None, 10_000.0):
+            losses = list(takewhile(np.isfinite, (loss for loss, _, _ in L.descent(m, FEATURES, LABEL, lr, epochs, max_norm=limit))))
+            near = next((i for i, loss in enumerate(losses, 1) if loss <= 1.01 * least), None)
+            rows.append((lr, limit, len(losses) < epochs, near))
+    return spark.createDataFrame(rows, "learning_rate double, grad_limit double, diverged boolean, epochs int")
+
+
 def solver_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Closed form against gradient descent on standardised features: both
     coefficient sets, raw-unit GD weights, weight gap and prediction gap."""

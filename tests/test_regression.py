@@ -138,3 +138,29 @@ def test_house_regression_law(spark, sf001):
     out = P.house_price_regression(spark, sf001).toPandas().set_index("feature")
     assert out.loc["living_area", "coef"] > 0
     assert np.isnan(out.loc["intercept", "vif"]) or out.loc["intercept", "vif"] is None
+
+
+def test_learning_rates_match_numpy_loop(spark, sf001, xy):
+    _, X, y = xy
+    Z = (X - X.mean(0)) / X.std(0)
+    A = np.column_stack([Z, np.ones(len(y))])
+    e = A @ np.linalg.lstsq(A, y, rcond=None)[0] - y
+    least = e @ e / (2 * len(y))
+    got = {(r.learning_rate, r.grad_limit): (r.diverged, r.epochs) for r in P.learning_rate_check(spark, sf001).collect()}
+    assert len(got) == 10
+    for (rate, limit), result in got.items():
+        w, b, near, diverged = np.zeros(6), 0.0, None, False
+        with np.errstate(all="ignore"):
+            for epoch in range(1, 2001):
+                e = Z @ w + b - y
+                loss = e @ e / (2 * len(y))
+                if not np.isfinite(loss):
+                    diverged = True
+                    break
+                if near is None and loss <= 1.01 * least:
+                    near = epoch
+                dw, db = Z.T @ e / len(y), e.mean()
+                if limit:
+                    dw, db = dw * min(1, limit / np.linalg.norm(dw)), np.clip(db, -limit, limit)
+                w, b = w - rate * dw, b - rate * db
+        assert result == (diverged, near), (rate, limit)
