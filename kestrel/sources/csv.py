@@ -24,7 +24,8 @@ _OPTIONS = {
 }
 
 
-_WRITE = _OPTIONS | {"nullValue": "", "emptyValue": '""'}
+# Fields may hold line breaks, so a file cannot be read in parts and must not get large.
+_WRITE = _OPTIONS | {"nullValue": "", "emptyValue": '""', "maxRecordsPerFile": "500000"}
 # An unquoted empty field is NULL whatever nullValue says; a quoted one stays an empty string
 # as long as nullValue is something else.
 _READ = _OPTIONS | {"nullValue": "\x00"}

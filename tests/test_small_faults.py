@@ -75,3 +75,10 @@ def test_stored_versions_stay_readable(spark):
     name = run_dir(spark, "test_store").rsplit("/", 1)[1]
     assert [save_version(spark.range(n), name) for n in (1, 2)] == [1, 2]
     assert (load_version(spark, name).count(), load_version(spark, name, 1).count()) == (2, 1)
+
+
+def test_many_rows_make_several_csv_files(spark):
+    path = f"{run_dir(spark, 'test_csv')}/rows"
+    write_csv(spark.range(600_000).coalesce(1), path)
+    back = read_csv(spark, path, "id long")
+    assert (len(back.inputFiles()), back.distinct().count()) == (2, 600_000)
