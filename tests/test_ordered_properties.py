@@ -40,3 +40,15 @@ def test_quantiles_and_ranks_match_numpy(spark, seed, slices, n):
     k = int(rng.integers(1, n + 1))
     order = sorted((float(v), i) for i, v in enumerate(values))
     assert kth_key(keyed, ["v", "i"], k, slices=slices) == order[k - 1]
+
+
+def test_quantiles_do_not_gather_a_group_in_one_task(spark):
+    rows = spark.range(100).selectExpr("id % 2 AS g", "cast(id AS double) AS v")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        plan = exact_quantiles(rows, ["v"], [0.5], group_cols=["g"])._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
