@@ -65,12 +65,12 @@ def add_new_visits(batch: DataFrame, batch_id: int, table_dir: str) -> DataFrame
 
 
 def start_visit_dedup(
-    spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, available_now: bool = True
+    spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, files_per_batch: int = 1, available_now: bool = True
 ) -> StreamingQuery:
     """Deduplicate visits by ``visit_id`` into a table partitioned by view date."""
     _create(spark, _TABLE_SCHEMA, table_dir, "view_date")
     writer = (
-        read_visit_stream(spark, source_dir)
+        read_visit_stream(spark, source_dir, files_per_batch)
         .writeStream.foreachBatch(lambda batch, batch_id: add_new_visits(batch, batch_id, table_dir) and None)
         .option("checkpointLocation", checkpoint_dir)
     )
@@ -88,7 +88,7 @@ def _is_late() -> Column:
 
 
 def start_hourly_stats(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, available_now: bool = True
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1, available_now: bool = True
 ) -> StreamingQuery:
     """Count views and clicks per ad and UTC hour of the view, and late views apart.
 
@@ -111,7 +111,7 @@ def start_hourly_stats(
         )
         _write_batch(counts, batch_id, stats_dir)
 
-    writer = read_visit_stream(spark, source_dir).writeStream.foreachBatch(count_new).option("checkpointLocation", checkpoint_dir)
+    writer = read_visit_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(count_new).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
